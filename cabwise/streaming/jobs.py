@@ -476,3 +476,65 @@ def read_text_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return staged.filter(F.col("outcome") == F.lit("quarantine")).select(
         *trip_text.QUARANTINE_COLUMNS
     )
+
+
+# -- final results in SQL, for checking with DuckDB --------------------------
+
+STREAM_DAILY_COUNTS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, COUNT(*) AS trip_count
+FROM yellow_trips GROUP BY 1
+"""
+
+STREAM_ZONE_COUNTS_SQL = """
+SELECT PULocationID AS zone_id, COUNT(*) AS trip_count, SUM(total_amount) AS revenue
+FROM yellow_trips GROUP BY 1
+"""
+
+STREAM_HOURLY_REVENUE_SQL = """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start,
+       date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS trip_count, SUM(total_amount) AS revenue
+FROM yellow_trips GROUP BY 1, 2
+"""
+
+STREAM_SLIDING_ZONE_COUNTS_SQL = """
+WITH q AS (
+  SELECT date_trunc('hour', tpep_pickup_datetime)
+           + to_minutes(CAST(15 * (minute(tpep_pickup_datetime) // 15) AS BIGINT)) AS quarter,
+         PULocationID
+  FROM yellow_trips
+)
+SELECT quarter - to_minutes(CAST(15 * k.i AS BIGINT)) AS window_start, PULocationID AS zone_id,
+       COUNT(*) AS trip_count
+FROM q, range(4) AS k(i)
+GROUP BY 1, 2
+"""
+
+STREAM_ZONE_SESSIONS_SQL = """
+WITH p AS (SELECT PULocationID AS zone_id, tpep_pickup_datetime AS ts FROM yellow_trips),
+f AS (
+  SELECT zone_id, ts,
+         CASE WHEN LAG(ts) OVER (PARTITION BY zone_id ORDER BY ts) IS NULL
+                OR ts - LAG(ts) OVER (PARTITION BY zone_id ORDER BY ts) >= INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS starts
+  FROM p
+),
+s AS (
+  SELECT zone_id, ts,
+         SUM(starts) OVER (PARTITION BY zone_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM f
+)
+SELECT zone_id, MIN(ts) AS session_start, MAX(ts) + INTERVAL 30 MINUTE AS session_end,
+       COUNT(*) AS trip_count
+FROM s GROUP BY zone_id, session_no
+"""
+
+STREAM_SUSPICIOUS_ALERTS_SQL = """
+SELECT VendorID, tpep_pickup_datetime, PULocationID, fare_amount, trip_distance, passenger_count
+FROM yellow_trips
+WHERE fare_amount > 50 AND trip_distance < 1 AND passenger_count > 0
+"""
+
+STREAM_TRIPS_TO_DAY_PARTITIONS_SQL = """
+SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_trips
+"""
