@@ -35,19 +35,19 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 REJECT_REASONS = ("header", "short", "bad_number", "bad_integer")
 
 
-def _trimmed(field: Column) -> Column:
-    return F.regexp_replace(field, r"^\s+|\s+$", "")
-
-
 def field(fields: Column, index: int) -> Column:
     """The field at a 0-based position, NULL past the end."""
     return F.get(fields, index)
 
 
+# The patterns admit surrounding whitespace, and Spark's casts trim it, so a
+# field that passes its pattern is cast as it stands.
+
+
 def decimal_value(text: Column) -> Column:
     """The field as a finite double, or NULL if it is not a plain decimal number."""
-    value = _trimmed(text).try_cast("double")
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    value = text.try_cast("double")
+    finite = F.abs(value) < F.lit(float("inf"))
     return F.when(text.rlike(DECIMAL_PATTERN) & finite, value)
 
 
@@ -56,11 +56,11 @@ def code_value(text: Column, type_name: str) -> Column:
 
     A value that does not fit the type is invalid.
     """
-    parsed = F.when(text.rlike(INTEGER_PATTERN), _trimmed(text).try_cast(type_name))
+    parsed = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(type_name))
     return F.when(text == F.lit(""), F.lit(0).cast(type_name)).otherwise(parsed)
 
 
 def date_value(text: Column) -> Column:
     """The first ten characters as a yyyy-MM-dd date; NULL when not a real date."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(DATE_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(DATE_PATTERN), head.try_cast("date"))

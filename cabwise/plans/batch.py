@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.operators import daily, fares, fraud, layout, lookup, quality, tips, zones
+from cabwise.operators import daily, fares, fraud, graph, layout, lookup, quality, tips, zones
 from cabwise.plans import sql as sql_views
 from cabwise.session import scratch_path
 from cabwise.sources import csv as csv_io
@@ -338,3 +338,16 @@ def busiest_zones_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_routes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and approximate distinct routes per pickup day."""
     return daily.approx_distinct_routes_per_day(trips_in(spark, data_dir))
+
+
+# -- zone flow graph ---------------------------------------------------------
+
+
+def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of zones over trips from pickup to drop-off zone."""
+    return graph.zone_flow_pagerank(trips_in(spark, data_dir))
+
+
+def zone_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest trip legs from zone 132 to every zone reachable from it."""
+    return graph.zone_hop_distance(trips_in(spark, data_dir), source=132)

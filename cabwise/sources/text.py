@@ -127,6 +127,20 @@ def first_line(lines: DataFrame) -> Column:
     )
 
 
+def spread_over_cores(lines: DataFrame) -> DataFrame:
+    """Redistribute a source that has fewer partitions than the session has cores.
+
+    Parsing is CPU-bound; a line table stored as one small file would
+    otherwise be parsed by a single task.  Sources already split at least as
+    finely as the cluster's parallelism are left alone, so large inputs are
+    never shuffled for this.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def classify_trip_lines(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
     """Every line with its parsed fields and ``reason`` (NULL when it parses).
 
@@ -140,6 +154,7 @@ def classify_trip_lines(lines: DataFrame, header: Column | str | None = None) ->
     elif isinstance(header, str):
         header = F.lit(header)
     fields = F.split(F.col("value"), ",", -1)
+    lines = spread_over_cores(lines)
 
     def at(i: int) -> Column:
         return rules.field(F.col("_f"), i)
@@ -183,9 +198,15 @@ def classify_trip_lines(lines: DataFrame, header: Column | str | None = None) ->
         .when(bad_number, F.lit("bad_number"))
         .when(bad_code, F.lit("bad_integer"))
     )
-    return parsed.select(
+    classified = parsed.select(
         "file_name", "line_no", "value", reason.alias("reason"), *PARSED_COLUMNS
     )
+    # Catalyst pushes filters below projections by substituting each alias
+    # with its defining expression, which would split and parse a line once
+    # per reference.  A generator is a barrier it does not push through, so
+    # every line is split and parsed exactly once, however many later filters
+    # read the results.
+    return classified.select(F.inline(F.array(F.struct(*classified.columns))))
 
 
 def parse_trip_lines(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
