@@ -28,6 +28,13 @@ _CSV_OPTIONS = {
 }
 
 
+# When reading, an unquoted empty field is NULL and a quoted empty field ("")
+# is the empty string.  The parser reports the first as the null marker and
+# the second as the empty marker, so the null marker must be a string no
+# field can hold for the two to stay apart.
+_READ_EMPTY_AS_EMPTY = {"nullValue": "\u0000", "emptyValue": ""}
+
+
 def load_zones_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Read the zone lookup from a quoted, headered CSV file (CRLF line ends allowed).
 
@@ -61,6 +68,7 @@ def read_csv(
     """
     return (
         spark.read.options(**_CSV_OPTIONS)
+        .options(**_READ_EMPTY_AS_EMPTY)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .schema(schema)
