@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.operators import daily, fares, fraud, graph, layout, lookup, quality, tips, zones
+from cabwise.operators import daily, fares, fraud, graph, layout, lookup, models, quality, tips, zones
 from cabwise.plans import sql as sql_views
 from cabwise.session import scratch_path
 from cabwise.sources import csv as csv_io
@@ -351,3 +351,26 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest trip legs from zone 132 to every zone reachable from it."""
     return graph.zone_hop_distance(trips_in(spark, data_dir), source=132)
+
+
+# -- learned views -----------------------------------------------------------
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's trips per pickup zone and day from weekday means."""
+    return models.daily_demand_forecast(trips_in(spark, data_dir))
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones clustered by the shape of their hourly demand."""
+    return models.zone_demand_clusters(trips_in(spark, data_dir))
+
+
+def tip_given_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out metrics of a classifier of tipped card trips."""
+    return models.tip_given_classifier(trips_in(spark, data_dir))
+
+
+def fare_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip scored by how unusual its fare is for its distance, time and zones."""
+    return models.fare_anomaly_model(trips_in(spark, data_dir))
