@@ -422,19 +422,31 @@ ORDER BY ids.zone_id NULLS LAST
 def pickup_dropoff_counts(trips: DataFrame) -> DataFrame:
     """(zone_id, pickup_count, dropoff_count) for every id used either way, NULL too.
 
-    Both counts come from one aggregate over id pairs; Spark reuses its shuffle
-    for the two sides, so the trips are scanned once.
+    One scan, one aggregate: each trip yields a pickup row for its pickup id
+    and a drop-off row for its drop-off id, and both counts are summed per id.
+    Partial aggregation combines them in every task, so the shuffle carries at
+    most one row per id per task and no join is needed.
     """
-    pairs = trips.groupBy(
-        F.col("PULocationID").alias("_pu"), F.col("DOLocationID").alias("_do")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    pick = pairs.groupBy(F.col("_pu").alias("_pid")).agg(F.sum("_n").alias("pickup_count"))
-    drop = pairs.groupBy(F.col("_do").alias("_did")).agg(F.sum("_n").alias("dropoff_count"))
-    both = pick.join(drop, pick["_pid"].eqNullSafe(drop["_did"]), "full")
-    return both.select(
-        F.coalesce("_pid", "_did").alias("zone_id"),
-        F.coalesce("pickup_count", F.lit(0)).alias("pickup_count"),
-        F.coalesce("dropoff_count", F.lit(0)).alias("dropoff_count"),
+    require_columns(trips, "PULocationID", "DOLocationID")
+    sides = F.array(
+        F.struct(
+            F.col("PULocationID").alias("zone_id"),
+            F.lit(1).alias("pick"),
+            F.lit(0).alias("drop"),
+        ),
+        F.struct(
+            F.col("DOLocationID").alias("zone_id"),
+            F.lit(0).alias("pick"),
+            F.lit(1).alias("drop"),
+        ),
+    )
+    return (
+        trips.select(F.inline(sides))
+        .groupBy("zone_id")
+        .agg(
+            F.sum("pick").cast("bigint").alias("pickup_count"),
+            F.sum("drop").cast("bigint").alias("dropoff_count"),
+        )
     )
 
 

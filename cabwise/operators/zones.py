@@ -19,7 +19,7 @@ from cabwise.functions.columns import (
     pickup_hour,
     ranked,
 )
-from cabwise.operators.lookup import route_totals
+from cabwise.operators.lookup import pickup_dropoff_counts, route_totals
 from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, require_columns
 
 REVENUE_BY_ZONE_PAYMENT_SQL = """
@@ -80,25 +80,22 @@ ORDER BY total_activity DESC, zone_id
 """
 
 
-def zone_activity(trips: DataFrame, join_hint: str | None = "merge") -> DataFrame:
+def zone_activity(trips: DataFrame) -> DataFrame:
     """Pickups plus drop-offs per zone, for zones that have both, busiest first.
 
-    Pickup and drop-off counts are derived from one aggregate over id pairs,
-    whose shuffle Spark reuses for both sides.  The inner join drops zones with
-    only one kind of activity and the NULL id; both sides are bounded by the
-    number of zones, so ``join_hint`` (sort-merge by default) only picks the
-    strategy.
+    Both counts come from one scan and one aggregate (see
+    :func:`cabwise.operators.lookup.pickup_dropoff_counts`); keeping the zones
+    with both kinds of activity gives exactly the inner join of the pickup and
+    drop-off counts, without a second scan or a join.  A trip that starts and
+    ends in one zone counts twice there; the NULL id is left out.
     """
-    require_columns(trips, "PULocationID", "DOLocationID")
-    pairs = trips.groupBy(
-        F.col("PULocationID").alias("_pu"), F.col("DOLocationID").alias("_do")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    pick = pairs.groupBy(F.col("_pu").alias("zone_id")).agg(F.sum("_n").alias("pickup_count"))
-    drop = pairs.groupBy(F.col("_do").alias("_did")).agg(F.sum("_n").alias("dropoff_count"))
-    if join_hint:
-        drop = drop.hint(join_hint)
+    counts = pickup_dropoff_counts(trips)
     return (
-        pick.join(drop, pick["zone_id"] == drop["_did"], "inner")
+        counts.filter(
+            F.col("zone_id").isNotNull()
+            & (F.col("pickup_count") > F.lit(0))
+            & (F.col("dropoff_count") > F.lit(0))
+        )
         .select(
             "zone_id",
             "pickup_count",

@@ -247,11 +247,10 @@ def test_top_k_uses_take_ordered(spark, sf_small):
     assert "TakeOrderedAndProject" in _plan(batch.busiest_zones(spark, sf_small))
 
 
-def test_zone_activity_reuses_the_pair_aggregate(spark, sf_small):
-    df = batch.zone_activity(spark, sf_small)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "ReusedExchange" in plan
+def test_zone_activity_scans_once_without_a_join(spark, sf_small):
+    plan = _plan(batch.zone_activity(spark, sf_small))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
 
 
 @pytest.mark.parametrize(
