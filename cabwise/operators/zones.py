@@ -80,17 +80,18 @@ ORDER BY total_activity DESC, zone_id
 """
 
 
-def zone_activity(trips: DataFrame) -> DataFrame:
+def zone_activity(trips: DataFrame, k: int | None = None) -> DataFrame:
     """Pickups plus drop-offs per zone, for zones that have both, busiest first.
 
     Both counts come from one scan and one aggregate (see
     :func:`cabwise.operators.lookup.pickup_dropoff_counts`); keeping the zones
     with both kinds of activity gives exactly the inner join of the pickup and
     drop-off counts, without a second scan or a join.  A trip that starts and
-    ends in one zone counts twice there; the NULL id is left out.
+    ends in one zone counts twice there; the NULL id is left out.  ``k``
+    keeps the k busiest zones.
     """
     counts = pickup_dropoff_counts(trips)
-    return (
+    active = (
         counts.filter(
             F.col("zone_id").isNotNull()
             & (F.col("pickup_count") > F.lit(0))
@@ -102,8 +103,8 @@ def zone_activity(trips: DataFrame) -> DataFrame:
             "dropoff_count",
             (F.col("pickup_count") + F.col("dropoff_count")).alias("total_activity"),
         )
-        .orderBy(F.desc("total_activity"), F.asc("zone_id"))
     )
+    return ranked(active, [F.desc("total_activity"), F.asc("zone_id")], k)
 
 
 ZONE_PAIR_FLOWS_SQL = """

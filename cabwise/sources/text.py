@@ -203,7 +203,7 @@ def classify_trip_lines(lines: DataFrame, header: Column | str | None = None) ->
     )
     # Catalyst pushes filters below projections by substituting each alias
     # with its defining expression, which would split and parse a line once
-    # per reference.  A generator is a barrier it does not push through, so
+    # per use.  A generator is a barrier it does not push through, so
     # every line is split and parsed exactly once, however many later filters
     # read the results.
     return classified.select(F.inline(F.array(F.struct(*classified.columns))))

@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB running reference SQL over the same files."""
+"""Compare Spark results with DuckDB running the same question in SQL over the same files."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with an exact answer equals its reference SQL run by DuckDB.
+"""Every job with an exact answer equals the same question asked in SQL and run by DuckDB.
 
 Run over the sf0.01 tables and over the odd-rows copy (NULLs, repeated rows,
 repeated keys).  Ranked jobs are also compared in order.
@@ -13,7 +13,7 @@ from cabwise.plans import batch
 from cabwise.plans import sql as sql_views
 from tests.oracle import assert_same_rows, duck_rows
 
-# (job, reference SQL, compare in order?)
+# (job, the question in SQL, compare in order?)
 CASES = {
     "trip_table_profile": (batch.trip_table_profile, quality.TRIP_TABLE_PROFILE_SQL, False),
     "dedupe_trips": (batch.dedupe_trips, quality.DEDUPE_TRIPS_SQL, False),

@@ -88,7 +88,7 @@ def test_kept_values(spark):
     assert parsed[("b.csv", 3)].total_amount == -35.0 and parsed[("b.csv", 3)].trip_date is None
 
 
-def test_rules_agree_with_reference_sql(spark, tmp_path):
+def test_rules_agree_with_their_sql_form(spark, tmp_path):
     table = pa.table(
         {
             "file_name": [f for f, _, _, _ in LINES],
