@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabwise.schema import DROPOFF_TIME, PICKUP_TIME
+from pyspark.sql import types as T
+
+from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_COLUMNS, TRIP_SCHEMA
 
 ColumnLike = Column | str
 
@@ -147,3 +149,31 @@ def ranked(df, order: Sequence[Column], k: int | None):
     """
     out = df.orderBy(*order)
     return out if k is None else out.limit(k)
+
+
+# Timestamps in a record digest keep every microsecond.
+_DIGEST_JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def record_digest(
+    columns: Sequence[str] = TRIP_COLUMNS, schema: T.StructType = TRIP_SCHEMA
+) -> Column:
+    """SHA-256 of a record's values, equal exactly when every column is equal.
+
+    NULLs match NULLs (a NULL field is left out of the encoded record, so its
+    position still counts); doubles are normalised so -0.0 equals 0.0, as in a
+    grouping key; timestamps keep microseconds.  The digest stands in for the
+    record wherever only equality matters, so 32 bytes travel or stay in state
+    instead of the whole row.
+    """
+    types = {f.name: f.dataType for f in schema.fields}
+    parts = []
+    for name in columns:
+        value = F.col(name)
+        if isinstance(types.get(name), (T.DoubleType, T.FloatType)):
+            value = value + F.lit(0.0)
+        parts.append(value.alias(name))
+    return F.sha2(F.to_json(F.struct(*parts), _DIGEST_JSON_OPTIONS), 256)

@@ -10,6 +10,8 @@ so lineage stays short and a lost executor costs one job, not the whole run.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,13 @@ def flow_nodes(trips: DataFrame) -> DataFrame:
     return pick.union(drop).filter(F.col("node").isNotNull()).distinct()
 
 
+# Link rows one task iterates comfortably.  A graph whose link table fits is
+# iterated in a single partition, where the join, the per-node sum and the
+# global dangling-mass window need no shuffle at all; larger graphs are
+# hash-partitioned by node.
+LINK_ROWS_PER_TASK = 2_000_000
+
+
 def _pagerank_step(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """One power-iteration step over ``ranks`` (node, dangling, n, rank, previous).
 
@@ -97,6 +106,8 @@ def zone_flow_pagerank(
         .unionByName(anchors)
         .checkpoint()
     )
+    parts = max(1, math.ceil(links.count() / LINK_ROWS_PER_TASK))
+    links = links.coalesce(1) if parts == 1 else links.repartition(parts, "src")
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     everything = Window.partitionBy()
     ranks = (
@@ -108,8 +119,8 @@ def zone_flow_pagerank(
         )
         .withColumn("rank", F.lit(1.0) / F.col("n"))
         .withColumn("previous", F.col("rank"))
-        .checkpoint()
     )
+    ranks = (ranks.coalesce(1) if parts == 1 else ranks.repartition(parts, "node")).checkpoint()
     done = 0
     while done < max_iterations:
         for _ in range(min(steps_per_job, max_iterations - done)):

@@ -1,10 +1,10 @@
 """Table profile, exact de-duplication and plausibility checks for trip records.
 
 The feed has no trip key and resubmits records, so two rows are the same
-record only when every column matches (NULL matching NULL).  Grouping by all
-columns is an aggregate that Spark combines map-side: copies of a record that
-land in one task collapse before the shuffle, so even a record repeated across
-a third of the table moves only one row per task.
+record only when every column matches (NULL matching NULL).  Grouping by the
+record (or its digest) is an aggregate that Spark combines map-side: copies of
+a record that land in one task collapse before the shuffle, so even a record
+repeated across a third of the table moves only one row per task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabwise.functions.columns import record_digest
 from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, require_columns
 
 TRIP_TABLE_PROFILE_SQL = """
@@ -106,19 +107,24 @@ def trip_quality_report(
 
     Eight rows, always: seven row-level checks plus ``repeated_record`` (rows
     beyond the first of each group of identical rows).  All eight come from one
-    shuffle: rows are grouped by every column, each group's checks are counted
-    once and weighted by the group's size, and the copies beyond the first add
-    up to the repeated-record count.
+    shuffle.  Each row is reduced map-side to a 256-bit digest of the whole
+    record and its seven check flags, so about 40 bytes per row cross the
+    network instead of the record; rows are grouped by digest (identical
+    records share their flags), each group's checks are weighted by its size,
+    and the copies beyond the first add up to the repeated-record count.
     """
     require_columns(trips, "passenger_count", "fare_amount", "trip_distance", PICKUP_TIME, DROPOFF_TIME)
     checks = quality_checks(month_start, month_end)
-    groups = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    weighted = [
-        F.sum(F.when(cond, F.col("_copies")).otherwise(F.lit(0))).alias(name) for name, cond in checks
-    ]
+    flags = trips.select(
+        record_digest(tuple(trips.columns), trips.schema).alias("_record"),
+        *[cond.cast("int").alias(name) for name, cond in checks],
+    )
+    groups = flags.groupBy("_record").agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.max(name).alias(name) for name, _ in checks]
+    )
     totals = groups.agg(
         F.sum("_copies").alias("_n"),
-        *weighted,
+        *[F.sum(F.col(name) * F.col("_copies")).alias(name) for name, _ in checks],
         F.sum(F.col("_copies") - 1).alias("repeated_record"),
     )
     names = [name for name, _ in checks] + ["repeated_record"]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cabwise.functions.columns import money_parts, money_total, trip_date
+from cabwise.functions.columns import money_parts, money_total, record_digest, trip_date
 from cabwise.operators.fraud import suspicious_filter
 from cabwise.schema import LINE_SCHEMA, PICKUP_TIME, TRIP_COLUMNS, TRIP_SCHEMA
 from cabwise.sources import text as trip_text
@@ -352,23 +352,6 @@ def read_trips_by_day(spark: SparkSession, output: str) -> DataFrame:
     return table.select(*TRIP_COLUMNS, F.col("pickup_date").cast("date"))
 
 
-def record_digest(columns: tuple[str, ...] = TRIP_COLUMNS, schema: T.StructType = TRIP_SCHEMA) -> Column:
-    """SHA-256 of a record's values, equal exactly when every column is equal.
-
-    NULLs match NULLs; doubles are normalised so -0.0 equals 0.0, as in a
-    grouping key.  The digest, not the record, is what de-duplication keeps in
-    state.
-    """
-    types = {f.name: f.dataType for f in schema.fields}
-    parts = []
-    for name in columns:
-        value = F.col(name)
-        if isinstance(types.get(name), (T.DoubleType, T.FloatType)):
-            value = value + F.lit(0.0)
-        parts.append(value.alias(name))
-    return F.sha2(F.to_json(F.struct(*parts)), 256)
-
-
 def start_dedup_trips(
     trips: DataFrame, output: str, checkpoint: str, trigger: Trigger = None
 ) -> StreamingQuery:

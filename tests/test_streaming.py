@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cabwise.functions.columns import money_total
+from cabwise.functions.columns import money_total, record_digest
 from cabwise.operators import daily, fares, fraud, lookup, quality
 from cabwise.schema import TRIP_COLUMNS
 from cabwise.sources import text as trip_text
@@ -188,10 +188,18 @@ def test_dedup_treats_signed_zero_and_nulls_as_equal(spark, tmp_path):
     ]
     df = spark.createDataFrame(rows, "VendorID int, fare_amount double, store_and_fwd_flag string")
     columns = tuple(df.columns)
-    digests = df.select(jobs.record_digest(columns, df.schema).alias("d")).distinct().count()
+    digests = df.select(record_digest(columns, df.schema).alias("d")).distinct().count()
     assert digests == 2
 
 
+def test_digest_keeps_microseconds(spark):
+    # Made-up records a microsecond apart.
+    df = spark.createDataFrame(
+        [("2024-01-01 00:00:00.000001",), ("2024-01-01 00:00:00.000002",)], "t string"
+    ).select(F.col("t").cast("timestamp_ntz").alias("t"))
+    assert df.select(record_digest(("t",), df.schema).alias("d")).distinct().count() == 2
+
+
 def test_text_ingest(spark, sf_small, tmp_path):
     lines = pq.read_table(Path(sf_small) / "trip_csv_lines.parquet")
     landing = tmp_path / "lines"
