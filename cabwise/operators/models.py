@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,6 +150,34 @@ def tip_features(trips: DataFrame) -> DataFrame:
     )
 
 
+def area_under_roc(scored: DataFrame, bins: int = 10_000) -> float:
+    """Area under the ROC curve of ``score`` against a 0/1 ``label``.
+
+    Scores are binned into ``bins`` equal-width bins per label, so the curve is
+    built from at most ``2 * bins`` aggregated rows whatever the number of
+    scored trips; pairs sharing a bin count half, as ties do.
+    """
+    binned = scored.groupBy(
+        F.least(F.floor(F.col("score") * F.lit(bins)), F.lit(bins - 1)).alias("bin")
+    ).agg(
+        F.sum("label").alias("pos"),
+        F.sum(F.lit(1.0) - F.col("label")).alias("neg"),
+    )
+    above = Window.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
+    row = (
+        binned.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0.0)))
+        .agg(
+            F.sum(F.col("neg") * (F.col("pos_above") + F.col("pos") / F.lit(2.0))).alias("area"),
+            F.sum("pos").alias("p"),
+            F.sum("neg").alias("n"),
+        )
+        .first()
+    )
+    if not row["p"] or not row["n"]:
+        return float("nan")
+    return float(row["area"] / (row["p"] * row["n"]))
+
+
 def tip_given_classifier(
     trips: DataFrame, test_percent: int = 20, reg_param: float = 0.01
 ) -> DataFrame:
@@ -179,8 +207,10 @@ def tip_given_classifier(
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
+    scored = model.transform(test).withColumn(
+        "score", vector_to_array("probability").getItem(1)
+    )
+    auc = area_under_roc(scored)
     summary = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
@@ -265,7 +295,7 @@ def fare_anomaly_model(
                 predictionCol="predicted_fare",
                 loss="huber",
                 regParam=reg_param,
-                maxIter=100,
+                maxIter=30,
             ),
         ]
     )

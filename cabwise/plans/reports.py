@@ -159,6 +159,7 @@ def _sql_cached_counts(spark: SparkSession) -> DataFrame:
         ).first()["n"]
     finally:
         spark.sql("UNCACHE TABLE IF EXISTS report_fare_subset")
+        spark.sql("DROP VIEW IF EXISTS report_fare_subset")
     return spark.createDataFrame(
         [(subset, long_trips)], "subset_count bigint, long_trip_count bigint"
     )
@@ -176,8 +177,15 @@ def sql_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the CSV export lines, then the questions on the parsed records, timed."""
-    parsed = trip_text.parse_trip_lines(lines_in(spark, data_dir))
+    """Parse the CSV export lines once into a table, then answer the questions on it.
+
+    The first row times the ingest (parse, write and count of kept lines).
+    """
+    start = time.perf_counter()
+    parsed, counts = trip_text.ingest_trip_text(
+        lines_in(spark, data_dir), scratch_path(spark, "report-trip-text")
+    )
+    ingest = ("ingest", "text", "text", counts.get("kept", 0), round(time.perf_counter() - start, 4), None)
     zone_table = zones_in(spark, data_dir)
     dated = parsed.withColumn("pickup_date", F.col("trip_date"))
     questions: list[Question] = [
@@ -198,7 +206,8 @@ def text_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ("q9_days", lambda: daily.count_days_view(dated, time_col="pickup_date")),
         ("q10_cached_subset", lambda: layout.cache_reuse_counts(parsed)),
     ]
-    return _run(spark, "text", "text", questions, plans=False)
+    timed = _run(spark, "text", "text", questions, plans=False)
+    return spark.createDataFrame([ingest], REPORT_SCHEMA).unionByName(timed)
 
 
 def api_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ def test_sql_report(spark, sf_small):
     assert rows["q4_busiest_zones"].result_rows == 10
     assert rows["q10_cached_subset"].result_rows == 1
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    again = reports.sql_trip_report(spark, sf_small).count()
+    assert again == 11
 
 
 def test_text_report(spark, sf_small):
