@@ -185,7 +185,7 @@ def text_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, counts = trip_text.ingest_trip_text(
         lines_in(spark, data_dir), scratch_path(spark, "report-trip-text")
     )
-    ingest = ("ingest", "text", "text", counts.get("kept", 0), round(time.perf_counter() - start, 4), None)
+    ingest = ("text", "ingest", "text", counts.get("kept", 0), round(time.perf_counter() - start, 4), None)
     zone_table = zones_in(spark, data_dir)
     dated = parsed.withColumn("pickup_date", F.col("trip_date"))
     questions: list[Question] = [

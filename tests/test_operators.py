@@ -269,3 +269,23 @@ def test_zone_activity_scans_once_without_a_join(spark, sf_small):
 def test_no_python_evaluation_in_plans(spark, sf_small, name):
     plan = _plan(getattr(batch, name)(spark, sf_small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_equivalent_answers_agree(spark, sf_medium, tmp_path):
+    from cabwise.sources import layout as day_layout
+    from cabwise.sources.parquet import trips_in, zones_in
+
+    trips, zone_table = trips_in(spark, sf_medium), zones_in(spark, sf_medium)
+    days = ("2024-01-01", "2024-01-15", "2024-01-31", "2023-12-31")
+    view = daily.count_days_view(trips, days).collect()
+    pruned = day_layout.partition_trips_by_day(trips, str(tmp_path / "days"), days).collect()
+    assert view == pruned
+    counts = {r.trip_count for r in layout.repartitioned_counts(trips, (1, 3, 8, 16)).collect()}
+    assert len(counts) == 1
+    by_id = lookup.zone_revenue_by_id(trips, zone_table).agg(F.sum("revenue")).first()[0]
+    by_name = lookup.zone_revenue_by_name(trips, zone_table).agg(F.sum("revenue")).first()[0]
+    by_borough = lookup.revenue_by_borough(trips, zone_table).agg(F.sum("revenue")).first()[0]
+    assert by_id == pytest.approx(by_name, rel=1e-12) == pytest.approx(by_borough, rel=1e-12)
+    cached = layout.cache_reuse_counts(trips, cache=True).first()
+    uncached = layout.cache_reuse_counts(trips, cache=False).first()
+    assert cached == uncached
