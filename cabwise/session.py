@@ -18,16 +18,21 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, created locally only if unset."""
+    """The shared checkpoint folder of this session, created locally only if unset.
+
+    The folder named by ``spark.checkpoint.dir`` wins; otherwise the folder
+    the SparkContext already checkpoints to; otherwise (a local session with
+    neither) a new local folder becomes the SparkContext's checkpoint folder.
+    """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="cabwise-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    context = spark.sparkContext
+    if root:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+        return root.rstrip("/")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cabwise-checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
