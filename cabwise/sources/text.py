@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabwise.functions import text as rules
@@ -227,10 +227,9 @@ def quarantined_lines(lines: DataFrame, header: Column | str | None = None) -> D
     )
 
 
-def _outcome_metrics() -> list[Column]:
-    metrics = [F.count_if(F.col("reason").isNull()).alias("kept")]
-    metrics += [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in rules.REJECT_REASONS]
-    return metrics
+def _reported(counts: dict, where: str) -> dict:
+    log.info("trip lines at %s: %s", where, counts)
+    return counts
 
 
 def split_trip_lines(
@@ -241,11 +240,10 @@ def split_trip_lines(
     The lines are classified once and written as one Parquet dataset
     partitioned by ``outcome`` (``clean`` or ``quarantine``), so the two tables
     come from a single scan and every line lands in exactly one of them.  The
-    counts of kept and rejected lines are gathered by an observation during the
-    same write and logged.
+    counts of kept lines and of rejections by reason are then read from the
+    written ``reason`` column alone, and logged.
     """
-    obs = Observation("trip_lines")
-    classified = classify_trip_lines(lines, header).observe(obs, *_outcome_metrics())
+    classified = classify_trip_lines(lines, header)
     staged = classified.select(
         "file_name",
         "line_no",
@@ -257,14 +255,16 @@ def split_trip_lines(
         .alias("outcome"),
     )
     staged.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    counts = dict(obs.get)
-    log.info("trip lines at %s: %s", path, counts)
     written = lines.sparkSession.read.schema(staged.schema).parquet(path)
+    counts = {reason: 0 for reason in rules.REJECT_REASONS}
+    counts["kept"] = 0
+    for row in written.groupBy("reason").count().collect():
+        counts[row["reason"] or "kept"] = row["count"]
     clean = written.filter(F.col("outcome") == F.lit("clean")).select(*PARSED_COLUMNS)
     quarantine = written.filter(F.col("outcome") == F.lit("quarantine")).select(
         *QUARANTINE_COLUMNS
     )
-    return clean, quarantine, counts
+    return clean, quarantine, _reported(counts, path)
 
 
 def ingest_trip_text(
@@ -272,13 +272,12 @@ def ingest_trip_text(
 ) -> tuple[DataFrame, dict]:
     """Parse the lines, write the kept trips to ``path`` and report the counts.
 
-    Returns the written table and ``{"kept": n, "header": ..., "short": ...,
-    "bad_number": ..., "bad_integer": ...}``, gathered during the write.
+    Returns the written table and ``{"kept": n, "dropped": m}``; the kept
+    count comes from the written files' metadata.
     """
-    obs = Observation("trip_text")
-    classified = classify_trip_lines(lines, header).observe(obs, *_outcome_metrics())
-    kept = classified.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+    kept = parse_trip_lines(lines, header)
     kept.write.mode("overwrite").parquet(path)
-    counts = dict(obs.get)
-    log.info("kept %s trip lines of %s", counts.get("kept"), sum(counts.values()))
-    return lines.sparkSession.read.schema(kept.schema).parquet(path), counts
+    written = lines.sparkSession.read.schema(kept.schema).parquet(path)
+    n_kept = written.count()
+    counts = {"kept": n_kept, "dropped": lines.count() - n_kept}
+    return written, _reported(counts, path)

@@ -8,9 +8,13 @@ from __future__ import annotations
 
 import pytest
 
-from cabwise.operators import daily, fares, fraud, layout, lookup, quality, tips, zones
+from cabwise.operators import daily, fares, fraud, graph, layout, lookup, quality, tips, zones
 from cabwise.plans import batch
 from cabwise.plans import sql as sql_views
+from cabwise.sources import csv as csv_io
+from cabwise.sources import layout as day_layout
+from cabwise.sources import parquet as parquet_io
+from cabwise.sources import text as trip_text
 from tests.oracle import assert_same_rows, duck_rows
 
 # (job, the question in SQL, compare in order?)
@@ -88,6 +92,20 @@ CASES = {
     "cumulative_daily_revenue": (batch.cumulative_daily_revenue, daily.CUMULATIVE_DAILY_REVENUE_SQL, True),
     "daily_revenue_by_zone": (batch.daily_revenue_by_zone, daily.DAILY_REVENUE_BY_ZONE_SQL, False),
     "busiest_zones_by_day": (batch.busiest_zones_by_day, daily.BUSIEST_ZONES_BY_DAY_SQL, True),
+    "load_trips": (batch.load_trips, parquet_io.LOAD_TRIPS_SQL, False),
+    "convert_trips_to_csv": (batch.convert_trips_to_csv, csv_io.CONVERT_TRIPS_TO_CSV_SQL, False),
+    "format_row_counts": (batch.format_row_counts, csv_io.FORMAT_ROW_COUNTS_SQL, False),
+    "partition_trips_by_day": (batch.partition_trips_by_day, day_layout.PARTITION_TRIPS_BY_DAY_SQL, True),
+    "ingest_trip_text": (batch.ingest_trip_text, trip_text.INGEST_TRIP_TEXT_SQL, False),
+    "quarantine_trip_lines": (batch.quarantine_trip_lines, trip_text.QUARANTINE_TRIP_LINES_SQL, False),
+    "text_suspicious_count": (batch.text_suspicious_count, trip_text.TEXT_SUSPICIOUS_COUNT_SQL, False),
+    "text_busiest_zones": (batch.text_busiest_zones, trip_text.TEXT_BUSIEST_ZONES_SQL, True),
+    "text_zone_revenue_labelled": (
+        batch.text_zone_revenue_labelled,
+        trip_text.TEXT_ZONE_REVENUE_LABELLED_SQL,
+        True,
+    ),
+    "zone_hop_distance": (batch.zone_hop_distance, graph.ZONE_HOP_DISTANCE_SQL, True),
 }
 
 

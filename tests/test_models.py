@@ -91,3 +91,12 @@ def test_anomaly_score_flags_an_outrageous_fare(spark):
     assert scored[0].fare_amount == 400.0
     assert scored[0].anomaly_score > 10 * scored[1].anomaly_score
     assert scored[1].predicted_fare == pytest.approx(scored[1].fare_amount, abs=5.0)
+
+
+def test_classifier_runs_after_text_ingest_in_one_session(spark, sf_small):
+    from cabwise.plans import batch
+
+    batch.ingest_trip_text(spark, sf_small).count()
+    batch.quarantine_trip_lines(spark, sf_small).count()
+    metrics = {r.metric for r in batch.tip_given_classifier(spark, sf_small).collect()}
+    assert "area_under_roc" in metrics
