@@ -207,3 +207,80 @@ def approx_busiest_zones(
         .select("zone_id", F.col("trip_count").alias("approx_count"))
         .orderBy(F.desc("approx_count"), F.asc_nulls_last("zone_id"))
     )
+
+
+# Equal pickup times always share a session, so they are collapsed first;
+# that keeps the window order free of ties.
+ZONE_SESSIONS_SQL = """
+WITH p AS (
+  SELECT PULocationID AS zone_id, tpep_pickup_datetime AS ts, COUNT(*) AS n
+  FROM yellow_trips GROUP BY 1, 2
+),
+f AS (
+  SELECT zone_id, ts, n,
+         CASE WHEN LAG(ts) OVER (PARTITION BY zone_id ORDER BY ts) IS NULL
+                OR ts - LAG(ts) OVER (PARTITION BY zone_id ORDER BY ts) >= INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS starts
+  FROM p
+),
+s AS (
+  SELECT zone_id, ts, n,
+         SUM(starts) OVER (PARTITION BY zone_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM f
+)
+SELECT zone_id, MIN(ts) AS session_start, MAX(ts) + INTERVAL 30 MINUTE AS session_end,
+       CAST(SUM(n) AS BIGINT) AS trip_count
+FROM s GROUP BY zone_id, session_no
+ORDER BY zone_id NULLS LAST, session_start
+"""
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def zone_sessions(trips: DataFrame, gap_minutes: int = 30, time_col: str = PICKUP_TIME) -> DataFrame:
+    """Bursts of pickups per zone: maximal runs with each pickup less than a gap after the last.
+
+    Time is cut into buckets one gap wide.  Two consecutive pickups in one
+    bucket are always less than a gap apart, so each (zone, bucket) is a piece
+    of a single session and reduces, by an aggregate combined map-side, to its
+    first and last pickup and count; no pickup-level sort is needed, and a
+    zone holding a third of all trips is spread over all tasks.  A window over
+    each zone's pieces, at most one per bucket, then joins neighbouring pieces
+    less than a gap apart.  ``session_end`` is the last pickup plus the gap.
+    """
+    require_columns(trips, "PULocationID", time_col)
+    gap_us = gap_minutes * 60_000_000
+    ts = F.col(time_col)
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    pieces = (
+        trips.filter(ts.isNotNull())
+        .groupBy(F.col("PULocationID").alias("zone_id"), F.floor(micros / F.lit(gap_us)).alias("_bucket"))
+        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    )
+    in_zone = Window.partitionBy("zone_id").orderBy("_bucket")
+    previous_last = F.lag("_last").over(in_zone)
+    starts = (
+        previous_last.isNull()
+        | (F.timestamp_diff("MICROSECOND", previous_last, F.col("_first")) >= F.lit(gap_us))
+    ).cast("int")
+    numbered = pieces.withColumn("_starts", starts).withColumn(
+        "_session",
+        F.sum("_starts").over(in_zone.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    return (
+        numbered.groupBy("zone_id", "_session")
+        .agg(
+            F.min("_first").alias("session_start"),
+            F.max("_last").alias("_end"),
+            F.sum("_n").alias("trip_count"),
+        )
+        .select(
+            "zone_id",
+            "session_start",
+            (F.col("_end") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))).alias(
+                "session_end"
+            ),
+            "trip_count",
+        )
+        .orderBy(F.asc_nulls_last("zone_id"), "session_start")
+    )

@@ -220,6 +220,11 @@ def hourly_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.hourly_trip_profile(trips_in(spark, data_dir))
 
 
+def zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of pickups per zone separated by less than thirty minutes."""
+    return zones.zone_sessions(trips_in(spark, data_dir))
+
+
 def high_tip_zones_vs_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones tipping above the all-trip mean tip %."""
     return tips.high_tip_zones_vs_trips(trips_in(spark, data_dir))

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabwise.functions.columns import money_parts, money_total, record_digest, trip_date
 from cabwise.operators.fraud import suspicious_filter
+from cabwise.operators.zones import ZONE_SESSIONS_SQL
 from cabwise.schema import LINE_SCHEMA, PICKUP_TIME, TRIP_COLUMNS, TRIP_SCHEMA
 from cabwise.sources import text as trip_text
 from cabwise.streaming import sinks
@@ -493,24 +494,8 @@ FROM q, range(4) AS k(i)
 GROUP BY 1, 2
 """
 
-STREAM_ZONE_SESSIONS_SQL = """
-WITH p AS (SELECT PULocationID AS zone_id, tpep_pickup_datetime AS ts FROM yellow_trips),
-f AS (
-  SELECT zone_id, ts,
-         CASE WHEN LAG(ts) OVER (PARTITION BY zone_id ORDER BY ts) IS NULL
-                OR ts - LAG(ts) OVER (PARTITION BY zone_id ORDER BY ts) >= INTERVAL 30 MINUTE
-              THEN 1 ELSE 0 END AS starts
-  FROM p
-),
-s AS (
-  SELECT zone_id, ts,
-         SUM(starts) OVER (PARTITION BY zone_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session_no
-  FROM f
-)
-SELECT zone_id, MIN(ts) AS session_start, MAX(ts) + INTERVAL 30 MINUTE AS session_end,
-       COUNT(*) AS trip_count
-FROM s GROUP BY zone_id, session_no
-"""
+# Sessions do not depend on arrival order: the final result is the batch one.
+STREAM_ZONE_SESSIONS_SQL = ZONE_SESSIONS_SQL
 
 STREAM_SUSPICIOUS_ALERTS_SQL = """
 SELECT VendorID, tpep_pickup_datetime, PULocationID, fare_amount, trip_distance, passenger_count

@@ -106,6 +106,7 @@ CASES = {
         True,
     ),
     "zone_hop_distance": (batch.zone_hop_distance, graph.ZONE_HOP_DISTANCE_SQL, True),
+    "zone_sessions": (batch.zone_sessions, zones.ZONE_SESSIONS_SQL, True),
 }
 
 

@@ -224,3 +224,32 @@ def test_text_ingest(spark, sf_small, tmp_path):
 def test_trip_columns_survive_streaming(spark, sf_small, staged_trips, tmp_path):
     got = _two_phase(spark, tmp_path, staged_trips, jobs.start_dedup_trips, jobs.read_trip_files)
     assert tuple(got.columns) == TRIP_COLUMNS
+
+
+def test_batch_sessions_match_brute_force(spark, sf_small):
+    from cabwise.operators import zones
+
+    got = {
+        (r.zone_id, pd.Timestamp(r.session_start), pd.Timestamp(r.session_end), r.trip_count)
+        for r in zones.zone_sessions(trips_in(spark, sf_small)).collect()
+    }
+    pickups = pq.read_table(
+        Path(sf_small) / "yellow_trips.parquet", columns=["PULocationID", "tpep_pickup_datetime"]
+    ).to_pandas()
+    assert got == _sessions_brute_force(pickups)
+
+
+def test_batch_session_boundaries(spark):
+    from cabwise.operators import zones
+
+    # Made-up pickups: 00:29:59 and 00:30:01 straddle a bucket edge two
+    # seconds apart; 01:00:01 is exactly thirty minutes after 00:30:01.
+    times = ["2024-01-01 00:29:59", "2024-01-01 00:30:01", "2024-01-01 01:00:01", "2024-01-01 01:00:01"]
+    df = spark.createDataFrame([(7, t) for t in times], "PULocationID int, t string").select(
+        "PULocationID", F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime")
+    )
+    got = [(str(r.session_start), str(r.session_end), r.trip_count) for r in zones.zone_sessions(df).collect()]
+    assert got == [
+        ("2024-01-01 00:29:59", "2024-01-01 01:00:01", 2),
+        ("2024-01-01 01:00:01", "2024-01-01 01:30:01", 2),
+    ]
