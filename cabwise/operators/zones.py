@@ -237,31 +237,37 @@ ORDER BY zone_id NULLS LAST, session_start
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def zone_sessions(trips: DataFrame, gap_minutes: int = 30, time_col: str = PICKUP_TIME) -> DataFrame:
-    """Bursts of pickups per zone: maximal runs with each pickup less than a gap after the last.
+def session_pieces(trips: DataFrame, gap_minutes: int = 30, time_col: str = PICKUP_TIME) -> DataFrame:
+    """(zone_id, bucket, first, last, trips): pickups per zone and gap-wide time bucket.
 
-    Time is cut into buckets one gap wide.  Two consecutive pickups in one
-    bucket are always less than a gap apart, so each (zone, bucket) is a piece
-    of a single session and reduces, by an aggregate combined map-side, to its
-    first and last pickup and count; no pickup-level sort is needed, and a
-    zone holding a third of all trips is spread over all tasks.  A window over
-    each zone's pieces, at most one per bucket, then joins neighbouring pieces
-    less than a gap apart.  ``session_end`` is the last pickup plus the gap.
+    Two consecutive pickups in one bucket are always less than a gap apart,
+    so each piece lies inside a single session.  This is a plain aggregate,
+    combined map-side, that works the same on a batch table and on a stream.
     """
     require_columns(trips, "PULocationID", time_col)
     gap_us = gap_minutes * 60_000_000
     ts = F.col(time_col)
     micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
-    pieces = (
+    return (
         trips.filter(ts.isNotNull())
-        .groupBy(F.col("PULocationID").alias("zone_id"), F.floor(micros / F.lit(gap_us)).alias("_bucket"))
-        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"))
+        .groupBy(F.col("PULocationID").alias("zone_id"), F.floor(micros / F.lit(gap_us)).alias("bucket"))
+        .agg(F.min(ts).alias("first"), F.max(ts).alias("last"), F.count(F.lit(1)).alias("trips"))
     )
-    in_zone = Window.partitionBy("zone_id").orderBy("_bucket")
-    previous_last = F.lag("_last").over(in_zone)
+
+
+def stitch_sessions(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Join each zone's pieces that are less than a gap apart into sessions.
+
+    A window per zone over at most one piece per bucket orders the pieces; a
+    piece starts a session when the previous piece ended a gap or more
+    before it.  ``session_end`` is the last pickup plus the gap.
+    """
+    gap_us = gap_minutes * 60_000_000
+    in_zone = Window.partitionBy("zone_id").orderBy("bucket")
+    previous_last = F.lag("last").over(in_zone)
     starts = (
         previous_last.isNull()
-        | (F.timestamp_diff("MICROSECOND", previous_last, F.col("_first")) >= F.lit(gap_us))
+        | (F.timestamp_diff("MICROSECOND", previous_last, F.col("first")) >= F.lit(gap_us))
     ).cast("int")
     numbered = pieces.withColumn("_starts", starts).withColumn(
         "_session",
@@ -270,9 +276,9 @@ def zone_sessions(trips: DataFrame, gap_minutes: int = 30, time_col: str = PICKU
     return (
         numbered.groupBy("zone_id", "_session")
         .agg(
-            F.min("_first").alias("session_start"),
-            F.max("_last").alias("_end"),
-            F.sum("_n").alias("trip_count"),
+            F.min("first").alias("session_start"),
+            F.max("last").alias("_end"),
+            F.sum("trips").alias("trip_count"),
         )
         .select(
             "zone_id",
@@ -280,7 +286,18 @@ def zone_sessions(trips: DataFrame, gap_minutes: int = 30, time_col: str = PICKU
             (F.col("_end") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))).alias(
                 "session_end"
             ),
-            "trip_count",
+            F.col("trip_count").cast("bigint"),
         )
         .orderBy(F.asc_nulls_last("zone_id"), "session_start")
     )
+
+
+def zone_sessions(trips: DataFrame, gap_minutes: int = 30, time_col: str = PICKUP_TIME) -> DataFrame:
+    """Bursts of pickups per zone: maximal runs with each pickup less than a gap after the last.
+
+    Pickups are first reduced to pieces per zone and gap-wide time bucket
+    (:func:`session_pieces`), so no pickup-level sort is needed and a zone
+    holding a third of all trips is spread over all tasks; the pieces, at most
+    one per bucket, are then stitched into sessions (:func:`stitch_sessions`).
+    """
+    return stitch_sessions(session_pieces(trips, gap_minutes, time_col), gap_minutes)

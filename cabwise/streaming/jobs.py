@@ -11,9 +11,10 @@ return the current result from the sink.
 
 No job uses a watermark: the trip feed delivers rows days late, and every
 result must count them in their own day, hour or session.  State therefore
-grows with the number of groups (days, hours times zones, sessions), never
-with the number of trips, except for de-duplication, which must remember a
-digest of every distinct record it has passed on.
+grows with the number of groups (days, hours or windows times zones, zone
+and half-hour pieces), never with the number of trips, except for
+de-duplication, which must remember a digest of every distinct record it has
+passed on.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabwise.functions.columns import money_parts, money_total, record_digest, trip_date
 from cabwise.operators.fraud import suspicious_filter
-from cabwise.operators.zones import ZONE_SESSIONS_SQL
+from cabwise.operators.zones import ZONE_SESSIONS_SQL, session_pieces, stitch_sessions
 from cabwise.schema import LINE_SCHEMA, PICKUP_TIME, TRIP_COLUMNS, TRIP_SCHEMA
 from cabwise.sources import text as trip_text
 from cabwise.streaming import sinks
@@ -231,12 +232,13 @@ def read_sliding_zone_counts(spark: SparkSession, output: str) -> DataFrame:
 
 # -- sessions ----------------------------------------------------------------
 
-ZONE_SESSIONS_SCHEMA = T.StructType(
+SESSION_PIECES_SCHEMA = T.StructType(
     [
         T.StructField("zone_id", T.IntegerType()),
-        T.StructField("session_start", T.TimestampNTZType()),
-        T.StructField("session_end", T.TimestampNTZType()),
-        T.StructField("trip_count", T.LongType()),
+        T.StructField("bucket", T.LongType()),
+        T.StructField("first", T.TimestampNTZType()),
+        T.StructField("last", T.TimestampNTZType()),
+        T.StructField("trips", T.LongType()),
     ]
 )
 
@@ -248,32 +250,20 @@ def start_zone_sessions(
     trigger: Trigger = None,
     gap_minutes: int = 30,
 ) -> StreamingQuery:
-    """Runs of pickups per zone in which each is less than ``gap_minutes`` after the last.
+    """Keep per-zone, gap-wide pieces of pickup activity for session reports.
 
-    Spark joins two pickups exactly one gap apart into one session, so the
-    session window uses a gap one microsecond shorter and adds that
-    microsecond back to the end: ``session_end`` is the last pickup plus the
-    gap.  Late pickups that bridge two sessions merge them in state.
+    State is one row per (zone, bucket one gap wide) holding its first and
+    last pickup and count; each batch writes only the pieces it changed.  A
+    late pickup updates its own piece, and the reader re-stitches, so a late
+    arrival that bridges two sessions merges them.
     """
-    gap_us = gap_minutes * 60_000_000
-    agg = (
-        trips.groupBy(
-            F.col("PULocationID").alias("zone_id"),
-            F.session_window(PICKUP_TIME, f"{gap_us - 1} microseconds").alias("_s"),
-        )
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-        .select(
-            "zone_id",
-            F.col("_s.start").alias("session_start"),
-            (F.col("_s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-            "trip_count",
-        )
-    )
-    return _start_snapshot(agg, output, checkpoint, "zone_sessions", trigger)
+    agg = session_pieces(trips, gap_minutes)
+    return _start_changelog(agg, output, checkpoint, "zone_sessions", trigger)
 
 
-def read_zone_sessions(spark: SparkSession, output: str) -> DataFrame:
-    return sinks.read_snapshot(spark, output, ZONE_SESSIONS_SCHEMA)
+def read_zone_sessions(spark: SparkSession, output: str, gap_minutes: int = 30) -> DataFrame:
+    pieces = sinks.read_changelog(spark, output, SESSION_PIECES_SCHEMA, ["zone_id", "bucket"])
+    return stitch_sessions(pieces, gap_minutes)
 
 
 # -- fare statistics ---------------------------------------------------------
