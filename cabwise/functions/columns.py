@@ -177,3 +177,24 @@ def record_digest(
             value = value + F.lit(0.0)
         parts.append(value.alias(name))
     return F.sha2(F.to_json(F.struct(*parts), _DIGEST_JSON_OPTIONS), 256)
+
+
+def record_fingerprint(
+    columns: Sequence[str] = TRIP_COLUMNS, schema: T.StructType = TRIP_SCHEMA
+) -> list[Column]:
+    """Two 64-bit hashes of a record's values, 128 bits together, for counting copies.
+
+    Cheaper than :func:`record_digest`: each hash is one pass of xxHash64
+    over the values plus one NULL flag per column (so a NULL's position
+    counts), with doubles normalised so -0.0 equals 0.0.  A chance collision
+    among 10^12 distinct records is about 10^-15.
+    """
+    types = {f.name: f.dataType for f in schema.fields}
+    values = []
+    for name in columns:
+        value = F.col(name)
+        if isinstance(types.get(name), (T.DoubleType, T.FloatType)):
+            value = value + F.lit(0.0)
+        values.append(value)
+    flags = [F.col(name).isNull() for name in columns]
+    return [F.xxhash64(F.lit(salt), *values, *flags) for salt in (1, 2)]

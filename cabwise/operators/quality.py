@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabwise.functions.columns import record_digest
+from cabwise.functions.columns import record_fingerprint
 from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, require_columns
 
 TRIP_TABLE_PROFILE_SQL = """
@@ -107,19 +107,22 @@ def trip_quality_report(
 
     Eight rows, always: seven row-level checks plus ``repeated_record`` (rows
     beyond the first of each group of identical rows).  All eight come from one
-    shuffle.  Each row is reduced map-side to a 256-bit digest of the whole
-    record and its seven check flags, so about 40 bytes per row cross the
-    network instead of the record; rows are grouped by digest (identical
-    records share their flags), each group's checks are weighted by its size,
-    and the copies beyond the first add up to the repeated-record count.
+    shuffle.  Each row is reduced map-side to a 128-bit fingerprint of the
+    whole record and its seven check flags, so about 24 bytes per row cross
+    the network instead of the record; rows are grouped by fingerprint
+    (identical records share their flags), each group's checks are weighted
+    by its size, and the copies beyond the first add up to the
+    repeated-record count.
     """
     require_columns(trips, "passenger_count", "fare_amount", "trip_distance", PICKUP_TIME, DROPOFF_TIME)
     checks = quality_checks(month_start, month_end)
+    first, second = record_fingerprint(tuple(trips.columns), trips.schema)
     flags = trips.select(
-        record_digest(tuple(trips.columns), trips.schema).alias("_record"),
+        first.alias("_record_a"),
+        second.alias("_record_b"),
         *[cond.cast("int").alias(name) for name, cond in checks],
     )
-    groups = flags.groupBy("_record").agg(
+    groups = flags.groupBy("_record_a", "_record_b").agg(
         F.count(F.lit(1)).alias("_copies"), *[F.max(name).alias(name) for name, _ in checks]
     )
     totals = groups.agg(

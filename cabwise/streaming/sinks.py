@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,14 +50,17 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def read_changelog(
     spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]
 ) -> DataFrame:
-    """The current result of a changelog sink: each key's row from its newest batch."""
+    """The current result of a changelog sink: each key's row from its newest batch.
+
+    A hash aggregate keeps, per key, the row with the largest batch id; it is
+    combined map-side, so no sort of the changelog is needed.
+    """
     table = spark.read.schema(_with_batch(schema)).parquet(path)
     if not keys:
         newest = table.agg(F.max(BATCH_COLUMN)).scalar()
         return table.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
-    latest = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
-    return (
-        table.withColumn("_rank", F.row_number().over(latest))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank", BATCH_COLUMN)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    newest_row = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
+    return table.groupBy(*keys).agg(newest_row).select(
+        *keys, *[F.col(f"_row.{name}").alias(name) for name in values]
     )
