@@ -100,17 +100,13 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def zone_demand_clusters(
-    trips: DataFrame, k: int = 5, min_trips: int = 20, seed: int = 7
-) -> DataFrame:
+def zone_demand_clusters(trips: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster pickup zones by the shape of their hourly demand (k-means).
 
-    Zones with fewer than ``min_trips`` trips have too noisy a profile and are
-    left out.  Output: zone_id, trip_count, peak_hour, cluster.
+    Every pickup zone with a trip is clustered; the NULL zone id is not a
+    place and is left out.  Output: zone_id, trip_count, peak_hour, cluster.
     """
-    profiles = hourly_profiles(trips).filter(
-        (F.col("trip_count") >= F.lit(min_trips)) & F.col("zone_id").isNotNull()
-    )
+    profiles = hourly_profiles(trips).filter(F.col("zone_id").isNotNull())
     hours = [f"h{h}" for h in range(24)]
     vectors = VectorAssembler(inputCols=hours, outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
@@ -254,9 +250,10 @@ def fare_anomaly_model(
     is meant to find do not bend it, is trained on plausible trips (positive fare,
     0 < distance <= ``max_distance``, 0 < duration <= ``max_minutes``).  Each
     trip's score is its absolute residual divided by a robust scale, 1.4826
-    times the median absolute residual on the training trips; trips without
-    the features get no score.  Output: the trip's identifying columns,
-    predicted_fare and anomaly_score, highest score first.
+    times the median absolute residual on the training trips.  Every trip is
+    in the output; one without a rate code, zone or times has NULL prediction
+    and score.  Output: the trip's identifying columns, predicted_fare and
+    anomaly_score, highest score first.
     """
     require_columns(trips, *ANOMALY_COLUMNS, DROPOFF_TIME)
     minutes = duration_minutes(PICKUP_TIME, DROPOFF_TIME)
@@ -268,9 +265,20 @@ def fare_anomaly_model(
         F.col("PULocationID").cast("double").alias("pickup"),
         F.col("DOLocationID").cast("double").alias("dropoff"),
         minutes.alias("_raw_minutes"),
-    ).filter(
-        F.col("rate").isNotNull() & F.col("pickup").isNotNull() & F.col("dropoff").isNotNull()
     )
+    has_features = (
+        F.col("rate").isNotNull()
+        & F.col("pickup").isNotNull()
+        & F.col("dropoff").isNotNull()
+        & F.col("distance").isNotNull()
+        & F.col("minutes").isNotNull()
+    )
+    unscored = featured.filter(~has_features).select(
+        *ANOMALY_COLUMNS,
+        F.lit(None).cast("double").alias("predicted_fare"),
+        F.lit(None).cast("double").alias("anomaly_score"),
+    )
+    featured = featured.filter(has_features)
     plausible = featured.filter(
         (F.col("fare_amount") > F.lit(0.0))
         & (F.col("trip_distance") > F.lit(0.0))
@@ -307,12 +315,9 @@ def fare_anomaly_model(
         .select((F.col("mad") * F.lit(1.4826)).alias("scale"))
         .scalar()
     )
-    return (
-        model.transform(featured)
-        .select(
-            *ANOMALY_COLUMNS,
-            "predicted_fare",
-            F.try_divide(residual, scale).alias("anomaly_score"),
-        )
-        .orderBy(F.desc_nulls_last("anomaly_score"))
+    scored = model.transform(featured).select(
+        *ANOMALY_COLUMNS,
+        "predicted_fare",
+        F.try_divide(residual, scale).alias("anomaly_score"),
     )
+    return scored.unionByName(unscored).orderBy(F.desc_nulls_last("anomaly_score"))

@@ -100,3 +100,13 @@ def test_classifier_runs_after_text_ingest_in_one_session(spark, sf_small):
     batch.quarantine_trip_lines(spark, sf_small).count()
     metrics = {r.metric for r in batch.tip_given_classifier(spark, sf_small).collect()}
     assert "area_under_roc" in metrics
+
+
+def test_anomaly_output_keeps_every_trip(spark, sf_small):
+    from cabwise.sources.parquet import trips_in
+
+    trips = trips_in(spark, sf_small)
+    scored = models.fare_anomaly_model(trips)
+    assert scored.count() == trips.count()
+    unscored = scored.filter("anomaly_score IS NULL").count()
+    assert unscored == trips.filter("RatecodeID IS NULL").count()
