@@ -253,7 +253,9 @@ def fare_anomaly_model(
     times the median absolute residual on the training trips.  Every trip is
     in the output; one without a rate code, zone or times has NULL prediction
     and score.  Output: the trip's identifying columns, predicted_fare and
-    anomaly_score, highest score first.
+    anomaly_score, in no particular order: sorting every trip would cost a
+    full shuffle of the table, so callers rank only what they need (for
+    example ``orderBy(desc("anomaly_score")).limit(100)``, a per-task top-k).
     """
     require_columns(trips, *ANOMALY_COLUMNS, DROPOFF_TIME)
     minutes = duration_minutes(PICKUP_TIME, DROPOFF_TIME)
@@ -320,4 +322,4 @@ def fare_anomaly_model(
         "predicted_fare",
         F.try_divide(residual, scale).alias("anomaly_score"),
     )
-    return scored.unionByName(unscored).orderBy(F.desc_nulls_last("anomaly_score"))
+    return scored.unionByName(unscored)

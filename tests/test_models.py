@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabwise.operators import models
 from tests.test_operators import trips_of
@@ -87,7 +88,11 @@ def test_anomaly_score_flags_an_outrageous_fare(spark):
         for i in range(200)
     ]
     rows.append(dict(rows[0], fare_amount=400.0))
-    scored = models.fare_anomaly_model(trips_of(spark, rows)).collect()
+    scored = (
+        models.fare_anomaly_model(trips_of(spark, rows))
+        .orderBy(F.desc_nulls_last("anomaly_score"))
+        .collect()
+    )
     assert scored[0].fare_amount == 400.0
     assert scored[0].anomaly_score > 10 * scored[1].anomaly_score
     assert scored[1].predicted_fare == pytest.approx(scored[1].fare_amount, abs=5.0)
