@@ -14,15 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cabwise.session import scratch_path
-from cabwise.sources.parquet import LINES, TRIPS
+from cabwise.sources.parquet import LINES, TRIPS, table_path
 from cabwise.streaming import jobs
 
 Starter = Callable[[DataFrame, str, str], StreamingQuery]
 Reader = Callable[[SparkSession, str], DataFrame]
 
 
+def table_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder to watch and file-name pattern for one table of the folder.
+
+    A table stored as a directory of part files is watched as that directory;
+    a table stored as one file is picked out of the folder by its name.
+    """
+    path = table_path(data_dir, table)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return data_dir, f"{table}.parquet"
+
+
 def _catch_up(spark: SparkSession, data_dir: str, name: str, start: Starter, read: Reader) -> DataFrame:
-    trips = jobs.trip_stream(spark, data_dir, pattern=f"{TRIPS}.parquet")
+    source, pattern = table_source(spark, data_dir, TRIPS)
+    trips = jobs.trip_stream(spark, source, pattern=pattern)
     output = scratch_path(spark, f"{name}-out")
     jobs.run_to_end(start(trips, output, scratch_path(spark, f"{name}-checkpoint")))
     return read(spark, output)
@@ -99,9 +115,9 @@ def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines parsed as they arrive; returns the clean trip table."""
-    pattern = f"{LINES}.parquet"
-    header = jobs.export_header(spark, data_dir, pattern)
-    lines = jobs.line_stream(spark, data_dir, pattern=pattern)
+    source, pattern = table_source(spark, data_dir, LINES)
+    header = jobs.export_header(spark, source, pattern)
+    lines = jobs.line_stream(spark, source, pattern=pattern)
     output = scratch_path(spark, "text-ingest-out")
     jobs.run_to_end(
         jobs.start_text_ingest(lines, output, scratch_path(spark, "text-ingest-checkpoint"), header)
