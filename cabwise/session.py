@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -38,3 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/cabwise/{name}-{uuid.uuid4().hex}"
+
+
+def underpartitioned(df: DataFrame) -> int:
+    """The session's core count if ``df`` has fewer partitions than that, else 0.
+
+    A small input stored as one file is read by a single task; CPU-heavy
+    steps (parsing, encoding, writing) then redistribute it over the cores.
+    Inputs already split at least as finely as the cluster's parallelism
+    return 0 and are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return cores if df.rdd.getNumPartitions() < cores else 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabwise.schema import TRIP_SCHEMA, ZONE_SCHEMA
+from cabwise.session import underpartitioned
 
 # Wall-clock timestamps with full microsecond precision.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -54,7 +55,14 @@ def load_zones_csv(spark: SparkSession, path: str, infer: bool = False) -> DataF
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as headered CSV part files; ``overwrite`` replaces the folder."""
+    """Write a table as headered CSV part files; ``overwrite`` replaces the folder.
+
+    An input with fewer partitions than cores is spread over them first, so
+    encoding runs in parallel; larger inputs are written as they are split.
+    """
+    cores = underpartitioned(df)
+    if cores:
+        df = df.repartition(cores)
     df.write.mode(mode).options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 

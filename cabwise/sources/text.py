@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cabwise.functions import text as rules
 from cabwise.schema import require_columns
+from cabwise.session import underpartitioned
 
 log = logging.getLogger(__name__)
 
@@ -135,10 +136,8 @@ def spread_over_cores(lines: DataFrame) -> DataFrame:
     finely as the cluster's parallelism are left alone, so large inputs are
     never shuffled for this.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    cores = underpartitioned(lines)
+    return lines.repartition(cores) if cores else lines
 
 
 def classify_trip_lines(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
