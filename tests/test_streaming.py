@@ -253,3 +253,17 @@ def test_batch_session_boundaries(spark):
         ("2024-01-01 00:29:59", "2024-01-01 01:00:01", 2),
         ("2024-01-01 01:00:01", "2024-01-01 01:30:01", 2),
     ]
+
+
+def test_stream_reads_a_table_stored_as_a_directory(spark, sf_small, tmp_path):
+    from cabwise.plans import streams
+
+    folder = tmp_path / "tables"
+    trips = trips_in(spark, sf_small)
+    trips.repartition(3).write.parquet(str(folder / "yellow_trips.parquet"))
+    source, pattern = streams.table_source(spark, str(folder), "yellow_trips")
+    assert pattern is None and source.endswith("yellow_trips.parquet")
+    assert streams.table_source(spark, sf_small, "yellow_trips")[1] == "yellow_trips.parquet"
+    got = streams.stream_daily_counts(spark, str(folder))
+    want = daily.daily_counts(trips, name="trip_count")
+    assert_same_rows(got.collect(), want.collect())
