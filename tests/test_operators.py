@@ -289,3 +289,31 @@ def test_equivalent_answers_agree(spark, sf_medium, tmp_path):
     cached = layout.cache_reuse_counts(trips, cache=True).first()
     uncached = layout.cache_reuse_counts(trips, cache=False).first()
     assert cached == uncached
+
+
+def test_wall_clock_times_ignore_the_session_time_zone(spark):
+    # Made-up trip across the 2024-03-10 clock change in the session's zone
+    # (America/New_York): two hours of wall-clock time.
+    rows = [
+        {
+            "PULocationID": 5,
+            "tpep_pickup_datetime": dt.datetime(2024, 3, 10, 1, 30),
+            "tpep_dropoff_datetime": dt.datetime(2024, 3, 10, 3, 30),
+            "trip_distance": 1.0,
+            "total_amount": 10.0,
+        },
+        {
+            "PULocationID": 5,
+            "tpep_pickup_datetime": dt.datetime(2024, 1, 1, 23, 59, 59),
+            "tpep_dropoff_datetime": dt.datetime(2024, 1, 2, 0, 0, 29),
+            "trip_distance": 1.0,
+            "total_amount": 10.0,
+        },
+    ]
+    trips = trips_of(spark, rows)
+    duration = zones.trip_duration_by_zone(trips).first()
+    assert duration.max_minutes == 120.0 and duration.avg_minutes == 60.25
+    hours = {r.pickup_hour for r in zones.hourly_trip_profile(trips).collect()}
+    assert hours == {1, 23}
+    days = {r.trip_date for r in daily.daily_counts(trips).collect()}
+    assert days == {dt.date(2024, 3, 10), dt.date(2024, 1, 1)}
