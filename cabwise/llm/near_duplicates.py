@@ -154,9 +154,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, words: int = 4) ->
     x, y = members.alias("x"), members.alias("y")
     near = written(x.join(y, same_leader & (F.col("x.node") != F.col("y.node")) & may_link, "left_semi"), "near-sets")
 
-    wanted = nodes.join(near.select("node").distinct(), "node", "left_semi").select("doc_id", "version").alias("w")
-    same_text = F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.version") == F.col("w.version"))
-    chosen = texts.alias("t").join(wanted, same_text, "left_semi").select("text")
+    wanted = nodes.join(near.select("node").distinct(), "node", "left_semi").select("version").distinct()
+    chosen = texts.join(written(wanted, "near-texts"), "version", "left_semi").select("text")
     sets = _with_sets(chosen, words, named | {"shingles": _lists}, [long("node"), longs("shingles")])
     sets = written(sets.dropDuplicates(["node"]), "near-shingles")
 
