@@ -186,28 +186,18 @@ def busiest_zones_by_day(trips: DataFrame, k: int = 3, time_col: str = PICKUP_TI
     )
 
 
-def approx_distinct_routes_per_day(
-    trips: DataFrame, relative_error: float = 0.01, time_col: str = PICKUP_TIME
-) -> DataFrame:
-    """Trips and an estimate of distinct (pickup, drop-off) id pairs per pickup day.
+def approx_distinct_routes_per_day(trips: DataFrame, time_col: str = PICKUP_TIME) -> DataFrame:
+    """Trips and distinct (pickup, drop-off) id pairs per pickup day.
 
-    A HyperLogLog++ sketch per day (standard error ``relative_error``) is merged
-    across tasks; since no day can have more distinct routes than trips, the
-    estimate is capped at the day's exact trip count.
+    Trips are counted per day and pair first.  There are at most as many of
+    these as pairs of zones, so the exact number costs little more than a sketch.
     """
     require_columns(trips, time_col, "PULocationID", "DOLocationID")
-    route = F.struct("PULocationID", "DOLocationID")
     return (
-        trips.groupBy(trip_date(time_col).alias("trip_date"))
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.approx_count_distinct(route, relative_error).alias("_routes"),
-        )
-        .select(
-            "trip_date",
-            "trip_count",
-            F.least(F.col("_routes"), F.col("trip_count")).alias("route_count"),
-        )
+        trips.groupBy(trip_date(time_col).alias("trip_date"), "PULocationID", "DOLocationID")
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .groupBy("trip_date")
+        .agg(F.sum("trips").alias("trip_count"), F.count(F.lit(1)).alias("route_count"))
         .orderBy("trip_date")
     )
 

@@ -1,10 +1,9 @@
 """Fare statistics: summaries, per-payment means, exact and approximate quantiles,
 and a least-squares fit of fare against distance.
 
-Quantiles use Spark's own aggregates: ``percentile`` keeps a value-to-count
-map per group (bounded by the number of distinct fares, not of trips), and
-``percentile_approx`` a Greenwald-Khanna sketch whose size depends only on the
-accuracy asked for.  Both merge partial results map-side, so a pickup zone with
+Quantiles per zone start from counts of each fare in each zone, which are far
+fewer than the trips.  Quantiles over all trips use ``percentile_approx``, a
+Greenwald-Khanna sketch whose size depends only on the accuracy asked for.  Both merge partial results map-side, so a pickup zone with
 a third of all trips is summarised in many tasks before one final merge.
 """
 
@@ -13,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabwise.functions.columns import exact_mean, exact_sum
@@ -76,6 +75,16 @@ GROUP BY PULocationID ORDER BY zone_id NULLS LAST
 """
 
 
+def zone_fare_counts(trips: DataFrame) -> DataFrame:
+    """(zone_id, fare_amount, trips): fares repeat, so this is far smaller than the trips."""
+    require_columns(trips, "PULocationID")
+    return (
+        positive_fares(trips)
+        .groupBy(F.col("PULocationID").alias("zone_id"), "fare_amount")
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+
+
 def fare_median_by_zone(trips: DataFrame) -> DataFrame:
     """Exact quartiles of each pickup zone's positive fares, linearly interpolated.
 
@@ -83,12 +92,11 @@ def fare_median_by_zone(trips: DataFrame) -> DataFrame:
     1 + p * (n - 1), interpolating between neighbours, as Spark's ``percentile``
     computes it.
     """
-    require_columns(trips, "PULocationID")
-    q = F.percentile(F.col("fare_amount"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    q = F.percentile(F.col("fare_amount"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("trips"))
     return (
-        positive_fares(trips)
-        .groupBy(F.col("PULocationID").alias("zone_id"))
-        .agg(F.count(F.lit(1)).alias("trip_count"), q.alias("_q"))
+        zone_fare_counts(trips)
+        .groupBy("zone_id")
+        .agg(F.sum("trips").alias("trip_count"), q.alias("_q"))
         .select(
             "zone_id",
             "trip_count",
@@ -135,18 +143,20 @@ def approx_fare_quantiles(
     )
 
 
-def approx_zone_fare_median(trips: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate median positive fare per pickup zone, with the exact fare count."""
-    require_columns(trips, "PULocationID")
+def approx_zone_fare_median(trips: DataFrame) -> DataFrame:
+    """Median positive fare per pickup zone, with the fare count.
+
+    The median is the least fare that at least half of the zone's fares do not
+    exceed, read off a running count over the zone's distinct fares.
+    """
+    zone = Window.partitionBy("zone_id")
     return (
-        positive_fares(trips)
-        .groupBy(F.col("PULocationID").alias("zone_id"))
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.percentile_approx("fare_amount", 0.5, sketch_accuracy(relative_error))
-            .cast("double")
-            .alias("approx_median"),
-        )
+        zone_fare_counts(trips)
+        .withColumn("_below", F.sum("trips").over(zone.orderBy("fare_amount")))
+        .withColumn("trip_count", F.sum("trips").over(zone))
+        .filter(F.col("_below") * 2 >= F.col("trip_count"))
+        .groupBy("zone_id", "trip_count")
+        .agg(F.min("fare_amount").cast("double").alias("approx_median"))
         .orderBy(F.asc_nulls_last("zone_id"))
     )
 

@@ -10,12 +10,11 @@ so lineage stays short and a lost executor costs one job, not the whole run.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabwise.schema import require_columns
+from cabwise.session import checkpoint_root
 
 
 def flow_edges(trips: DataFrame) -> DataFrame:
@@ -35,13 +34,6 @@ def flow_nodes(trips: DataFrame) -> DataFrame:
     return pick.union(drop).filter(F.col("node").isNotNull()).distinct()
 
 
-# Link rows one task iterates comfortably.  A graph whose link table fits is
-# iterated in a single partition, where the join, the per-node sum and the
-# global dangling-mass window need no shuffle at all; larger graphs are
-# hash-partitioned by node.
-LINK_ROWS_PER_TASK = 2_000_000
-
-
 def _pagerank_step(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """One power-iteration step over ``ranks`` (node, dangling, n, rank, previous).
 
@@ -84,11 +76,14 @@ def zone_flow_pagerank(
 
     Dangling zones (no outgoing trips) spread their rank evenly over all
     nodes.  Iterates until no rank changes by more than ``tolerance``
-    relative to its value, checking after every ``steps_per_job`` steps.
+    relative to its value, checking after every ``steps_per_job`` steps, and
+    raises an error if that takes more than ``max_iterations``.
     """
-    edges = flow_edges(trips)
+    checkpoint_root(trips.sparkSession)
+    pairs = trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("weight")).checkpoint()
+    edges = pairs.dropna().select(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"), "weight")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    nodes = flow_nodes(trips)
+    nodes = flow_nodes(pairs)
     anchors = nodes.select(
         F.col("node").alias("src"),
         F.col("node").alias("dst"),
@@ -106,8 +101,6 @@ def zone_flow_pagerank(
         .unionByName(anchors)
         .checkpoint()
     )
-    parts = max(1, math.ceil(links.count() / LINK_ROWS_PER_TASK))
-    links = links.coalesce(1) if parts == 1 else links.repartition(parts, "src")
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     everything = Window.partitionBy()
     ranks = (
@@ -120,7 +113,7 @@ def zone_flow_pagerank(
         .withColumn("rank", F.lit(1.0) / F.col("n"))
         .withColumn("previous", F.col("rank"))
     )
-    ranks = (ranks.coalesce(1) if parts == 1 else ranks.repartition(parts, "node")).checkpoint()
+    ranks = ranks.checkpoint()
     done = 0
     while done < max_iterations:
         for _ in range(min(steps_per_job, max_iterations - done)):
@@ -132,6 +125,8 @@ def zone_flow_pagerank(
         ).first()["c"]
         if change is None or change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {done} steps")
     return ranks.select(F.col("node").alias("zone_id"), "rank").orderBy(
         F.desc("rank"), "zone_id"
     )
@@ -162,6 +157,7 @@ def zone_hop_distance(trips: DataFrame, source: int = 132, max_hops: int | None
     round's frontier is checkpointed.
     """
     spark = trips.sparkSession
+    checkpoint_root(spark)
     edges = flow_edges(trips).select("src", "dst").checkpoint()
     reached = spark.createDataFrame([(int(source), 0)], "zone_id int, hops int")
     frontier = reached

@@ -3,9 +3,7 @@
 Every operator here first aggregates the trips by zone id (or id pair), which
 Spark combines map-side, so a zone holding a third of all trips costs no more
 than any other.  Only the aggregate, whose size is bounded by the number of
-distinct ids, meets the lookup.  The lookup is broadcast only after its row
-count is checked against :data:`MAX_BROADCAST_ROWS`; beyond that it is joined
-by shuffle.
+distinct ids, meets the lookup, and Spark chooses the join by the sizes of both.
 """
 
 from __future__ import annotations
@@ -23,25 +21,14 @@ from cabwise.functions.columns import (
 )
 from cabwise.schema import require_columns
 
-# A lookup with at most this many rows is shipped whole to every task.
-MAX_BROADCAST_ROWS = 200_000
 
-
-def lookup_side(zones: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The zone lookup marked for broadcast, if its row count is within bounds."""
-    return F.broadcast(zones) if zones.count() <= max_rows else zones
-
-
-def _zone_labels(zones: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def _zone_labels(zones: DataFrame) -> DataFrame:
     require_columns(zones, "LocationID", "Borough", "Zone", "service_zone")
-    return lookup_side(
-        zones.select(
-            F.col("LocationID").alias("_loc"),
-            F.col("Zone").alias("_zone"),
-            F.col("Borough").alias("_borough"),
-            F.col("service_zone").alias("_service_zone"),
-        ),
-        max_rows,
+    return zones.select(
+        F.col("LocationID").alias("_loc"),
+        F.col("Zone").alias("_zone"),
+        F.col("Borough").alias("_borough"),
+        F.col("service_zone").alias("_service_zone"),
     )
 
 
@@ -456,7 +443,7 @@ def unmatched_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
     A NULL id counts as one unmatched id.  May be empty.
     """
     counts = pickup_dropoff_counts(trips)
-    known = lookup_side(zones.select(F.col("LocationID").alias("_loc")))
+    known = zones.select(F.col("LocationID").alias("_loc"))
     return counts.join(known, counts["zone_id"] == known["_loc"], "left_anti").orderBy(
         F.asc_nulls_last("zone_id")
     )

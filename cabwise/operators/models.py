@@ -9,6 +9,8 @@ copies never straddle training and test data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
@@ -20,65 +22,64 @@ from pyspark.sql import functions as F
 
 from cabwise.functions.columns import duration_minutes, pickup_hour, trip_date
 from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, require_columns
+from cabwise.session import checkpoint_root
 
 
-def _record_bucket(df: DataFrame) -> F.Column:
-    """A stable 0..99 bucket per record, equal for identical records."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(100))
+def _record_bucket(*columns: str) -> F.Column:
+    """A stable 0..99 bucket per record, equal for records equal in ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(100))
 
 
 # -- demand forecast ---------------------------------------------------------
 
 
 def daily_demand_forecast(
-    trips: DataFrame,
-    horizon_days: int = 7,
-    weeks: int = 4,
-    min_share: float = 0.1,
+    trips: DataFrame, horizon_days: int = 7, weeks: int = 4, last_day: str | None = None
 ) -> DataFrame:
     """Next ``horizon_days`` of trips per pickup zone, by weekday means.
 
-    The forecast for a zone and a future date is the zone's mean trips on
-    that weekday over the last ``weeks`` weeks up to the last full day (the
-    latest day with at least ``min_share`` of the busiest day's trips, so a
-    sliver of next-month pickups does not end the history).  Days without
-    trips count as zero.  Output: zone_id, forecast_date, weekday (1 = Sunday),
+    The forecast for a zone and a future date is the zone's mean trips on that
+    weekday over the ``weeks`` weeks up to ``last_day`` (ISO date; the latest
+    pickup day if not given).  Days before the first pickup of all are not
+    counted, other days without trips count as zero.  Every pickup zone gets a
+    forecast.  Output: zone_id, forecast_date, weekday (1 = Sunday),
     forecast_trips.
     """
     require_columns(trips, PICKUP_TIME, "PULocationID")
-    per_zone_day = trips.groupBy(
-        F.col("PULocationID").alias("zone_id"), trip_date(PICKUP_TIME).alias("trip_date")
-    ).agg(F.count(F.lit(1)).alias("trips"))
-    per_day = per_zone_day.groupBy("trip_date").agg(F.sum("trips").alias("day_trips"))
-    last_full_day = (
-        per_day.withColumn("_peak", F.max("day_trips").over(Window.partitionBy()))
-        .filter(F.col("day_trips") >= F.lit(min_share) * F.col("_peak"))
-        .agg(F.max("trip_date"))
-        .scalar()
-    )
-    history = per_zone_day.filter(
-        (F.col("trip_date") <= last_full_day)
-        & (F.col("trip_date") > F.date_sub(last_full_day, 7 * weeks))
+    checkpoint_root(trips.sparkSession)
+    per_zone_day = (
+        trips.groupBy(F.col("PULocationID").alias("zone_id"), trip_date(PICKUP_TIME).alias("trip_date"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .checkpoint()
     )
-    sums = history.groupBy("zone_id", F.dayofweek("trip_date").alias("weekday")).agg(
-        F.sum("trips").alias("_sum")
-    )
-    every_weekday = (
-        history.select("zone_id")
-        .distinct()
-        .select("zone_id", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
-    )
-    means = every_weekday.join(sums, ["zone_id", "weekday"], "left").select(
-        "zone_id", "weekday", (F.coalesce("_sum", F.lit(0)) / F.lit(float(weeks))).alias("forecast_trips")
-    )
-    future = (
-        trips.sparkSession.range(1, horizon_days + 1)
-        .select(F.date_add(last_full_day, F.col("id").cast("int")).alias("forecast_date"))
-        .withColumn("weekday", F.dayofweek("forecast_date"))
+    first, latest = per_zone_day.agg(F.min("trip_date"), F.max("trip_date")).first()
+    if latest is None:
+        return per_zone_day.select(
+            "zone_id",
+            F.col("trip_date").alias("forecast_date"),
+            F.dayofweek("trip_date").alias("weekday"),
+            F.col("trips").cast("double").alias("forecast_trips"),
+        )
+    end = dt.date.fromisoformat(last_day) if last_day else latest
+    start = min(max(first, end - dt.timedelta(days=7 * weeks - 1)), end)
+    future = [end + dt.timedelta(days=k) for k in range(1, horizon_days + 1)]
+    seen = lambda day: sum((day - start).days % 7 == k % 7 for k in range((end - start).days + 1))
+    days = F.array(*[F.struct(F.lit(day).alias("forecast_date"), F.lit(max(1, seen(day))).alias("_seen")) for day in future])
+    weekday = F.dayofweek("forecast_date")
+    sums = (
+        per_zone_day.filter(F.col("trip_date").between(F.lit(start), F.lit(end)))
+        .groupBy(F.col("zone_id").alias("_zone"), F.dayofweek("trip_date").alias("_weekday"))
+        .agg(F.sum("trips").alias("_sum"))
     )
+    zones = per_zone_day.select("zone_id").distinct().select("zone_id", F.inline(days))
     return (
-        means.join(future, "weekday")
-        .select("zone_id", "forecast_date", "weekday", "forecast_trips")
+        zones.join(sums, F.col("zone_id").eqNullSafe(F.col("_zone")) & (weekday == F.col("_weekday")), "left")
+        .select(
+            "zone_id",
+            "forecast_date",
+            weekday.alias("weekday"),
+            (F.coalesce("_sum", F.lit(0)) / F.col("_seen")).alias("forecast_trips"),
+        )
         .orderBy(F.asc_nulls_last("zone_id"), "forecast_date")
     )
 
@@ -136,13 +137,15 @@ def tip_features(trips: DataFrame) -> DataFrame:
         & F.col("trip_distance").isNotNull()
     )
     return card.select(
-        _record_bucket(trips).alias("_bucket"),
+        _record_bucket(
+            PICKUP_TIME, "PULocationID", "trip_distance", "fare_amount", "tip_amount"
+        ).alias("_bucket"),
         (F.col("tip_amount") > F.lit(0.0)).cast("double").alias("label"),
         F.col("PULocationID").cast("double").alias("zone"),
         pickup_hour(PICKUP_TIME).cast("double").alias("hour"),
         F.dayofweek(PICKUP_TIME).cast("double").alias("weekday"),
-        F.log1p(F.least(F.greatest(F.col("trip_distance"), F.lit(0.0)), F.lit(100.0))).alias("distance"),
-        F.log1p(F.least(F.col("fare_amount"), F.lit(1000.0))).alias("fare"),
+        F.log1p(F.greatest(F.col("trip_distance"), F.lit(0.0))).alias("distance"),
+        F.log1p("fare_amount").alias("fare"),
     )
 
 
@@ -251,36 +254,25 @@ def fare_anomaly_model(
     0 < distance <= ``max_distance``, 0 < duration <= ``max_minutes``).  Each
     trip's score is its absolute residual divided by a robust scale, 1.4826
     times the median absolute residual on the training trips.  Every trip is
-    in the output; one without a rate code, zone or times has NULL prediction
-    and score.  Output: the trip's identifying columns, predicted_fare and
+    scored on its distance and duration as recorded; a missing rate code or
+    zone is a category of its own, and a missing distance or time counts as 0.  Output: the trip's identifying columns, predicted_fare and
     anomaly_score, in no particular order: sorting every trip would cost a
     full shuffle of the table, so callers rank only what they need (for
     example ``orderBy(desc("anomaly_score")).limit(100)``, a per-task top-k).
     """
     require_columns(trips, *ANOMALY_COLUMNS, DROPOFF_TIME)
     minutes = duration_minutes(PICKUP_TIME, DROPOFF_TIME)
+    category = lambda column: F.coalesce(F.col(column) + 1, F.lit(0)).cast("double")
+    measured = lambda value: F.coalesce(F.greatest(value, F.lit(0.0)), F.lit(0.0))
     featured = trips.select(
         *ANOMALY_COLUMNS,
-        F.least(F.greatest(F.col("trip_distance"), F.lit(0.0)), F.lit(max_distance)).alias("distance"),
-        F.least(F.greatest(minutes, F.lit(0.0)), F.lit(max_minutes)).alias("minutes"),
-        F.col("RatecodeID").cast("double").alias("rate"),
-        F.col("PULocationID").cast("double").alias("pickup"),
-        F.col("DOLocationID").cast("double").alias("dropoff"),
+        measured(F.col("trip_distance")).alias("distance"),
+        measured(minutes).alias("minutes"),
+        category("RatecodeID").alias("rate"),
+        category("PULocationID").alias("pickup"),
+        category("DOLocationID").alias("dropoff"),
         minutes.alias("_raw_minutes"),
     )
-    has_features = (
-        F.col("rate").isNotNull()
-        & F.col("pickup").isNotNull()
-        & F.col("dropoff").isNotNull()
-        & F.col("distance").isNotNull()
-        & F.col("minutes").isNotNull()
-    )
-    unscored = featured.filter(~has_features).select(
-        *ANOMALY_COLUMNS,
-        F.lit(None).cast("double").alias("predicted_fare"),
-        F.lit(None).cast("double").alias("anomaly_score"),
-    )
-    featured = featured.filter(has_features)
     plausible = featured.filter(
         (F.col("fare_amount") > F.lit(0.0))
         & (F.col("trip_distance") > F.lit(0.0))
@@ -317,9 +309,8 @@ def fare_anomaly_model(
         .select((F.col("mad") * F.lit(1.4826)).alias("scale"))
         .scalar()
     )
-    scored = model.transform(featured).select(
+    return model.transform(featured).select(
         *ANOMALY_COLUMNS,
         "predicted_fare",
         F.try_divide(residual, scale).alias("anomaly_score"),
     )
-    return scored.unionByName(unscored)

@@ -12,10 +12,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_SCRATCH: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, created locally only if unset.
@@ -31,22 +33,24 @@ def checkpoint_root(spark: SparkSession) -> str:
             context.setCheckpointDir(root)
         return root.rstrip("/")
     if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cabwise-checkpoints-"))
     return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job's output."""
-    return f"{checkpoint_root(spark)}/cabwise/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/cabwise/{name}-{uuid.uuid4().hex}"
+    _SCRATCH.append(path)
+    return path
 
 
-def underpartitioned(df: DataFrame) -> int:
-    """The session's core count if ``df`` has fewer partitions than that, else 0.
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete what this process has written under :func:`scratch_path` so far.
 
-    A small input stored as one file is read by a single task; CPU-heavy
-    steps (parsing, encoding, writing) then redistribute it over the cores.
-    Inputs already split at least as finely as the cluster's parallelism
-    return 0 and are never shuffled for this.
+    Call it once results that read from there are no longer needed.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return cores if df.rdd.getNumPartitions() < cores else 0
+    while _SCRATCH:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabwise.schema import TRIP_SCHEMA, ZONE_SCHEMA
-from cabwise.session import underpartitioned
 
 # Wall-clock timestamps with full microsecond precision.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -26,6 +25,8 @@ _CSV_OPTIONS = {
     "nullValue": "",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -45,7 +46,7 @@ def load_zones_csv(spark: SparkSession, path: str, infer: bool = False) -> DataF
     spaces inside quotes are kept; the literal strings ``N/A`` and ``Unknown``
     stay strings, and only an empty unquoted field is NULL.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_CSV_OPTIONS).options(**_READ_EMPTY_AS_EMPTY)
     if infer:
         raw = reader.option("inferSchema", "true").csv(path)
         return raw.select(
@@ -55,14 +56,7 @@ def load_zones_csv(spark: SparkSession, path: str, infer: bool = False) -> DataF
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as headered CSV part files; ``overwrite`` replaces the folder.
-
-    An input with fewer partitions than cores is spread over them first, so
-    encoding runs in parallel; larger inputs are written as they are split.
-    """
-    cores = underpartitioned(df)
-    if cores:
-        df = df.repartition(cores)
+    """Write a table as headered CSV part files; ``overwrite`` replaces the folder."""
     df.write.mode(mode).options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
@@ -72,11 +66,13 @@ def read_csv(
     """Read a headered CSV folder by header with a declared schema.
 
     ``strict`` fails the read on any malformed row instead of nulling it, so a
-    lossy export can never go unnoticed.
+    lossy export can never go unnoticed.  Strings may hold line breaks, so each
+    part file is read by one task.
     """
     return (
         spark.read.options(**_CSV_OPTIONS)
         .options(**_READ_EMPTY_AS_EMPTY)
+        .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .schema(schema)

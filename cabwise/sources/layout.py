@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from cabwise.functions.columns import trip_date
 from cabwise.operators.daily import DEFAULT_DAYS, requested_days
 from cabwise.schema import PICKUP_TIME, require_columns
-from cabwise.session import underpartitioned
 
 PARTITION_COLUMN = "pickup_date"
 
@@ -42,14 +41,12 @@ def write_by_day(
     """Write all rows and columns plus ``pickup_date``, one folder per day.
 
     ``overwrite`` replaces every day at ``path``, including days absent from
-    this input, whatever the session's partition-overwrite setting.  An input
-    with fewer partitions than cores is first spread over them by day, so
-    days are written in parallel and each still gets one file.
+    this input, whatever the session's partition-overwrite setting.  Rows are
+    gathered by day, and adaptive execution splits a large day over several
+    tasks, each of which writes a file.
     """
     dated = with_pickup_date(trips, time_col)
-    cores = underpartitioned(dated)
-    if cores:
-        dated = dated.repartition(cores, PARTITION_COLUMN)
+    dated = dated.hint("rebalance", PARTITION_COLUMN)
     writer = (
         dated.write.mode(mode)
         .option("partitionOverwriteMode", "static")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cabwise.functions import text as rules
 from cabwise.schema import require_columns
-from cabwise.session import underpartitioned
 
 log = logging.getLogger(__name__)
 
@@ -128,18 +127,6 @@ def first_line(lines: DataFrame) -> Column:
     )
 
 
-def spread_over_cores(lines: DataFrame) -> DataFrame:
-    """Redistribute a source that has fewer partitions than the session has cores.
-
-    Parsing is CPU-bound; a line table stored as one small file would
-    otherwise be parsed by a single task.  Sources already split at least as
-    finely as the cluster's parallelism are left alone, so large inputs are
-    never shuffled for this.
-    """
-    cores = underpartitioned(lines)
-    return lines.repartition(cores) if cores else lines
-
-
 def classify_trip_lines(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
     """Every line with its parsed fields and ``reason`` (NULL when it parses).
 
@@ -153,7 +140,6 @@ def classify_trip_lines(lines: DataFrame, header: Column | str | None = None) ->
     elif isinstance(header, str):
         header = F.lit(header)
     fields = F.split(F.col("value"), ",", -1)
-    lines = spread_over_cores(lines)
 
     def at(i: int) -> Column:
         return rules.field(F.col("_f"), i)

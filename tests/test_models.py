@@ -113,5 +113,16 @@ def test_anomaly_output_keeps_every_trip(spark, sf_small):
     trips = trips_in(spark, sf_small)
     scored = models.fare_anomaly_model(trips)
     assert scored.count() == trips.count()
-    unscored = scored.filter("anomaly_score IS NULL").count()
-    assert unscored == trips.filter("RatecodeID IS NULL").count()
+    assert trips.filter("RatecodeID IS NULL").count() > 0
+    assert scored.filter("anomaly_score IS NULL").count() == 0
+
+
+def test_forecast_averages_only_over_observed_days(spark):
+    # Made-up history: ten trips on each of seven days; zone 2 was last used months before.
+    days = [dt.datetime(2024, 1, d, 12) for d in range(1, 8)]
+    rows = [{"PULocationID": 1, "tpep_pickup_datetime": day} for day in days for _ in range(10)]
+    got = [r.forecast_trips for r in models.daily_demand_forecast(trips_of(spark, rows)).collect()]
+    assert got == [10.0] * 7
+    rows.append({"PULocationID": 2, "tpep_pickup_datetime": dt.datetime(2023, 6, 1)})
+    zones = {r.zone_id: r.forecast_trips for r in models.daily_demand_forecast(trips_of(spark, rows)).collect()}
+    assert set(zones) == {1, 2} and zones[2] == 0.0

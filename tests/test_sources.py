@@ -170,3 +170,17 @@ def test_day_partitions_replace_old_days_and_prune(spark, sf_small, tmp_path):
     assert not (Path(path) / "pickup_date=2019-06-01").exists()
     plan = day_layout.read_days(spark, path, ["2024-01-01"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2024-01-01" in plan
+
+
+def test_csv_keeps_spaces_empty_strings_and_line_breaks(spark, tmp_path):
+    from cabwise.sources.csv import export_csv, load_zones_csv, read_csv
+
+    kept = [(1, " N "), (2, " "), (3, ""), (4, None), (5, "two\nlines")]
+    table = spark.createDataFrame(kept, "id int, flag string")
+    export_csv(table, str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "csv"), table.schema).collect())) == kept
+
+    zones = tmp_path / "zones.csv"
+    zones.write_text('"LocationID","Borough","Zone","service_zone"\r\n1,"","A",\r\n')
+    for infer in (False, True):
+        assert tuple(load_zones_csv(spark, str(zones), infer=infer).first()) == (1, "", "A", None)
