@@ -125,12 +125,7 @@ def revealing_terms(docs: DataFrame, near: DataFrame, min_contexts: int, thresho
     together = near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("contexts"))
     pairs = written(together.where(F.col("contexts") >= min_contexts), "disclosing-pairs")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
-    spread = (
-        docs.select(F.explode(words).alias("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("term_docs"))
-    )
+    spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
     held = near.select("entity", "doc_id", "version").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
     worth = -F.log(F.col("entity_docs") / F.lit(float(docs.count() + 1)))
     given = F.least(F.col("contexts") / F.greatest("term_docs", F.lit(1)), F.lit(1.0))
