@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from cabwise.llm.shingle_sets import SKETCH_WORDS, LinkKeys, parity_sketch, shingle_set
+from cabwise.llm.shingle_sets import LinkKeys, parity_sketch, shingle_set
 from cabwise.llm.text import read_table, written
 
 
@@ -43,13 +43,23 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _may_link(left: str, right: str, percent: int) -> Column:
-    """Whether sizes and parity sketches leave room for a link; never false for linked sets."""
+    """Whether sizes and parity sketches leave room for a link; never false for linked sets.
+
+    Sets close enough in size to be linked have sketches of one width, or one of twice the other's.
+    """
     a, b = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
-    bits = [
-        F.bit_count(F.get(f"{left}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{right}.sketch", F.lit(i)))) for i in range(SKETCH_WORDS)
-    ]
+    x, y = F.col(f"{left}.sketch"), F.col(f"{right}.sketch")
+    differ = lambda x, y: F.zip_with(x, y, lambda v, w: v.bitwiseXOR(w))
+    half = lambda x: (F.size(x) / 2).cast("int")
+    folded = lambda x: differ(F.slice(x, 1, half(x)), F.slice(x, half(x) + 1, half(x)))
+    bits = (
+        F.when(F.size(x) > F.size(y), differ(folded(x), y))
+        .when(F.size(x) < F.size(y), differ(x, folded(y)))
+        .otherwise(differ(x, y))
+    )
+    n_bits = F.aggregate(bits, F.lit(0), lambda total, word: total + F.bit_count(word))
     close = (100 * a >= percent * b) & (100 * b >= percent * a)
-    return close & (sum(bits[1:], bits[0]) * (100 + percent) <= (a + b) * (100 - percent))
+    return close & (n_bits * (100 + percent) <= (a + b) * (100 - percent))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -114,7 +124,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, words: int = 4) ->
 
     A document is the set of its runs of ``words`` words; a shorter text is one
     run.  Words stand between whitespace and A-Z count as a-z.  Two documents
-    are linked if ``percent`` of all their runs are common to both.
+    are linked if ``percent`` (50 or more) of all their runs are common to both.
     ``component_id`` is the least doc_id that links lead to, the document's own
     included.
 
@@ -130,6 +140,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, words: int = 4) ->
     without listing its pairs.  In a second step only sets that are still in
     different components are compared with each other.
     """
+    if percent < 50:
+        raise ValueError("percent must be at least 50")
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.xxhash64(text).alias("version"), text.cast("binary").alias("text"))
     long = lambda name: T.StructField(name, T.LongType())

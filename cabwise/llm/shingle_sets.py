@@ -11,7 +11,6 @@ import numpy as np
 _WHITESPACE = re.compile(rb"[\x20\x09-\x0D]")
 _CHUNK = 1 << 20
 _POSITIONS = 1 << 16
-SKETCH_WORDS = 16
 
 
 def _mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -69,11 +68,15 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """1,024 bits, each the parity of the shingles that fall on it.
+    """A power of two of bits, each the parity of the shingles that fall on it.
 
-    Two sketches never differ in more bits than their sets do in members.
+    There are at least twice as many bits as shingles, so that sketches tell
+    sets of any size apart.  Two sketches of one width never differ in more
+    bits than their sets do in members.  The halves of a sketch, one XOR the
+    other, are the sketch of half the width.
     """
-    bits = np.bincount((_mixed(shingles, 3) >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    width = max(128, 1 << (2 * len(shingles)).bit_length())
+    bits = np.bincount((_mixed(shingles, 3) & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
