@@ -1,14 +1,14 @@
 """Timed reports: the ten trip questions through each interface, and a comparison.
 
-A report profiles the trip table, runs each question, and returns one row per
-question with how many rows the answer has, how long it took, and (for the
-DataFrame report) the physical plan Spark chose.  Every question runs fully
-on the cluster; only its row count and timing come back to the driver, so a
-report costs no more driver memory on 100 TB than on a sample.
-
-Timings are wall-clock seconds of a full execution into Spark's no-op sink,
-measured once per question, with no warm-up: they are a guide, not a
-benchmark.
+A report profiles the trip table and runs each question once.  Every answer is
+written to a table of its own, and the report has a row per question: where
+that table is, how many rows it has, how long the question took and the
+physical plan that Spark chose.  Answers never pass through the driver.  Read
+one with ``spark.read.parquet(row.answer)``, and call
+:func:`cabwise.session.remove_scratch` when they are no longer needed.
+
+Timings are wall-clock seconds from planning to the written answer, measured
+once per question, with no warm-up: they are a guide, not a benchmark.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabwise.functions import text as text_rules
 from cabwise.operators import daily, fares, fraud, layout, lookup, quality, tips, zones
 from cabwise.plans import sql as sql_views
 from cabwise.session import scratch_path
@@ -31,11 +32,14 @@ from cabwise.sources.parquet import TRIPS, lines_in, table_path, trips_in, zones
 
 REPORT_SCHEMA = (
     "report string, question string, interface string, result_rows bigint, "
-    "seconds double, plan string"
+    "seconds double, answer string, plan string"
 )
 
 Question = tuple[str, Callable[[], DataFrame]]
 
+#: Where a line of the CSV export has the drop-off zone, counted from 0.
+_DROP_OFF_FIELD = 8
+
 
 def _plan_text(df: DataFrame) -> str:
     out = io.StringIO()
@@ -44,23 +48,18 @@ def _plan_text(df: DataFrame) -> str:
     return out.getvalue()
 
 
-def _timed(df_factory: Callable[[], DataFrame]) -> tuple[DataFrame, float]:
-    start = time.perf_counter()
-    df = df_factory()
-    df.write.format("noop").mode("overwrite").save()
-    return df, time.perf_counter() - start
-
-
-def _run(
-    spark: SparkSession, report: str, interface: str, questions: list[Question], plans: bool
-) -> DataFrame:
+def _run(spark: SparkSession, report: str, interface: str, questions: list[Question]) -> list[tuple]:
+    """A report row for each question, with its answer written to a table."""
     rows = []
-    for name, factory in questions:
-        df, seconds = _timed(factory)
-        rows.append(
-            (report, name, interface, df.count(), round(seconds, 4), _plan_text(df) if plans else None)
-        )
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    for name, ask in questions:
+        path = scratch_path(spark, f"answer-{name}")
+        start = time.perf_counter()
+        answer = ask()
+        answer.write.parquet(path)
+        seconds = round(time.perf_counter() - start, 4)
+        n_rows = spark.read.schema(answer.schema).parquet(path).count()
+        rows.append((report, name, interface, n_rows, seconds, path, _plan_text(answer)))
+    return rows
 
 
 def _profile(trips: DataFrame) -> Question:
@@ -85,12 +84,14 @@ def dataframe_questions(spark: SparkSession, data_dir: str) -> list[Question]:
             lambda: day_layout.partition_trips_by_day(trips, scratch_path(spark, "report-by-day")),
         ),
         ("q10_cached_subset", lambda: layout.cache_reuse_counts(trips)),
+        ("q10_uncached_subset", lambda: layout.cache_reuse_counts(trips, cache=False)),
     ]
 
 
 def dataframe_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile, then the ten questions through the DataFrame API, with plans."""
-    return _run(spark, "dataframe", "dataframe", dataframe_questions(spark, data_dir), plans=True)
+    """Profile, then the ten questions through the DataFrame API."""
+    rows = _run(spark, "dataframe", "dataframe", dataframe_questions(spark, data_dir))
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 # The ten questions in SQL over the ``taxi_trips`` and ``zone_lookup`` views.
@@ -119,33 +120,41 @@ SQL_QUESTIONS = {
                  AS moving_avg
         FROM per_day ORDER BY trip_date""",
     "q6_high_tip_zones": """
-        WITH zone_stats AS (
-          SELECT PULocationID AS zone_id, AVG(tip_amount / fare_amount * 100) AS tip_pct,
-                 COUNT(*) AS trip_count
-          FROM taxi_trips WHERE fare_amount > 0 GROUP BY PULocationID)
-        SELECT zone_id, tip_pct, trip_count FROM zone_stats
-        WHERE tip_pct > (SELECT AVG(tip_pct) FROM zone_stats)
+        SELECT zone_id, tip_pct, trip_count
+        FROM (SELECT PULocationID AS zone_id, COUNT(*) AS trip_count,
+                     AVG(100 * tip_amount / fare_amount) AS tip_pct,
+                     AVG(AVG(100 * tip_amount / fare_amount)) OVER () AS usual_pct
+              FROM taxi_trips WHERE fare_amount > 0 GROUP BY PULocationID)
+        WHERE tip_pct > usual_pct
         ORDER BY tip_pct DESC, zone_id LIMIT 10""",
     "q7_zone_revenue": """
-        SELECT /*+ BROADCAST(z) */ z.Zone, z.Borough, SUM(t.total_amount) AS revenue
-        FROM taxi_trips t LEFT JOIN zone_lookup z ON t.PULocationID = z.LocationID
-        GROUP BY z.Zone, z.Borough ORDER BY revenue DESC LIMIT 10""",
+        SELECT z.Zone AS zone, z.Borough AS borough, SUM(per_id.revenue) AS revenue
+        FROM (SELECT PULocationID, SUM(total_amount) AS revenue FROM taxi_trips GROUP BY ALL) per_id
+        LEFT JOIN zone_lookup z ON per_id.PULocationID = z.LocationID
+        GROUP BY ALL ORDER BY revenue DESC, zone, borough LIMIT 10""",
     "q8_zone_activity": """
-        WITH pickups AS (SELECT PULocationID AS zone_id, COUNT(*) AS pickup_count
-                         FROM taxi_trips GROUP BY PULocationID),
-             dropoffs AS (SELECT DOLocationID AS zone_id, COUNT(*) AS dropoff_count
-                          FROM taxi_trips GROUP BY DOLocationID)
-        SELECT /*+ MERGE(d) */ p.zone_id, p.pickup_count, d.dropoff_count,
-               p.pickup_count + d.dropoff_count AS total_activity
-        FROM pickups p JOIN dropoffs d ON p.zone_id = d.zone_id
-        ORDER BY total_activity DESC, p.zone_id LIMIT 10""",
+        SELECT zone_id, COUNT_IF(is_pickup) AS pickup_count, COUNT_IF(NOT is_pickup) AS dropoff_count,
+               COUNT(*) AS total_activity
+        FROM taxi_trips
+        LATERAL VIEW STACK(2, PULocationID, TRUE, DOLocationID, FALSE) trip_ends AS zone_id, is_pickup
+        WHERE zone_id IS NOT NULL
+        GROUP BY zone_id HAVING BOOL_OR(is_pickup) AND NOT BOOL_AND(is_pickup)
+        ORDER BY total_activity DESC, zone_id LIMIT 10""",
     "q9_days": """
         SELECT to_date(tpep_pickup_datetime) AS pickup_date, COUNT(*) AS trip_count
         FROM taxi_trips
         WHERE to_date(tpep_pickup_datetime) IN (DATE'2024-01-01', DATE'2024-01-15')
         GROUP BY to_date(tpep_pickup_datetime)""",
+    "q10_uncached_subset": """
+        SELECT COUNT(*) AS subset_count, COUNT_IF(trip_distance > 5) AS long_trip_count
+        FROM taxi_trips WHERE fare_amount > 20""",
 }
 
+SUSPICIOUS_PER_ZONE = """
+    SELECT PULocationID AS zone_id, COUNT(*) AS fraud_count, AVG(fare_amount) AS avg_fraud_fare
+    FROM taxi_trips WHERE fare_amount > 50 AND trip_distance < 1 AND passenger_count > 0
+    GROUP BY PULocationID ORDER BY fraud_count DESC, zone_id"""
+
 
 def _sql_cached_counts(spark: SparkSession) -> DataFrame:
     spark.sql(
@@ -173,19 +182,19 @@ def sql_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     questions += [(name, lambda text=text: spark.sql(text)) for name, text in SQL_QUESTIONS.items()]
     questions.append(("q10_cached_subset", lambda: _sql_cached_counts(spark)))
-    return _run(spark, "sql", "sql", questions, plans=False)
+    return spark.createDataFrame(_run(spark, "sql", "sql", questions), REPORT_SCHEMA)
 
 
 def text_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the CSV export lines once into a table, then answer the questions on it.
 
-    The first row times the ingest (parse, write and count of kept lines).
+    The first row is the ingest; its answer is the table of parsed trips.
     """
-    start = time.perf_counter()
-    parsed, counts = trip_text.ingest_trip_text(
-        lines_in(spark, data_dir), scratch_path(spark, "report-trip-text")
-    )
-    ingest = ("text", "ingest", "text", counts.get("kept", 0), round(time.perf_counter() - start, 4), None)
+    drop_off = text_rules.code_value(F.get(F.split("value", ",", -1), F.lit(_DROP_OFF_FIELD)), "int")
+    lines = trip_text.classify_trip_lines(lines_in(spark, data_dir)).where("reason IS NULL")
+    trips = lines.select(*trip_text.PARSED_COLUMNS, drop_off.alias("DOLocationID"))
+    ingest = _run(spark, "text", "text", [("ingest", lambda: trips)])
+    parsed = spark.read.schema(trips.schema).parquet(ingest[0][5])
     zone_table = zones_in(spark, data_dir)
     dated = parsed.withColumn("pickup_date", F.col("trip_date"))
     questions: list[Question] = [
@@ -203,11 +212,12 @@ def text_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "q7_zone_revenue",
             lambda: lookup.zone_revenue_by_id(parsed, zone_table, missing_label="Unknown", k=5),
         ),
+        ("q8_zone_activity", lambda: zones.zone_activity(parsed, k=5)),
         ("q9_days", lambda: daily.count_days_view(dated, time_col="pickup_date")),
         ("q10_cached_subset", lambda: layout.cache_reuse_counts(parsed)),
+        ("q10_uncached_subset", lambda: layout.cache_reuse_counts(parsed, cache=False)),
     ]
-    timed = _run(spark, "text", "text", questions, plans=False)
-    return spark.createDataFrame([ingest], REPORT_SCHEMA).unionByName(timed)
+    return spark.createDataFrame(ingest + _run(spark, "text", "text", questions), REPORT_SCHEMA)
 
 
 def api_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,56 +234,26 @@ def api_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
          "SELECT COUNT(*) AS trip_count FROM taxi_trips WHERE fare_amount > 20"),
         ("t2_avg_fare_by_payment", lambda: fares.avg_fare_by_payment(trips),
          "SELECT payment_type, AVG(fare_amount) AS avg_fare FROM taxi_trips GROUP BY payment_type"),
-        ("t3_zone_revenue", lambda: lookup.zone_revenue_by_id(trips, zone_table),
+        ("t3_zone_revenue", lambda: lookup.zone_revenue_by_name(trips, zone_table),
          sql_views.NAME_REVENUE_SQL),
         ("t4_daily_moving_average", lambda: daily.daily_moving_average(trips),
          SQL_QUESTIONS["q5_daily_moving_average"]),
-        ("t5_suspicious_by_zone", lambda: fraud.suspicious_by_zone(trips),
-         SQL_QUESTIONS["q1_suspicious_trips"]),
+        ("t5_suspicious_by_zone", lambda: fraud.suspicious_by_zone(trips), SUSPICIOUS_PER_ZONE),
     ]
-    frames = []
-    for name, frame, text in pairs:
-        frames.append(_run(spark, "comparison", "dataframe", [(name, frame)], plans=False))
-        frames.append(_run(spark, "comparison", "sql", [(name, lambda t=text: spark.sql(t))], plans=False))
+    rows = []
+    for name, ask, text in pairs:
+        rows += _run(spark, "comparison", "dataframe", [(name, ask)])
+        rows += _run(spark, "comparison", "sql", [(name, lambda text=text: spark.sql(text))])
     csv_path = scratch_path(spark, "report-csv")
     csv_io.export_csv(trips, csv_path)
-    frames.append(
-        _run(
-            spark,
-            "comparison",
-            "parquet",
-            [("format_count", lambda: spark.read.parquet(table_path(data_dir, TRIPS)).agg(F.count(F.lit(1))))],
-            plans=False,
-        )
-    )
-    frames.append(
-        _run(
-            spark,
-            "comparison",
-            "csv",
-            [
-                (
-                    "format_count",
-                    lambda: spark.read.option("header", "true")
-                    .option("inferSchema", "true")
-                    .csv(csv_path)
-                    .agg(F.count(F.lit(1))),
-                )
-            ],
-            plans=False,
-        )
-    )
+    stored = {
+        "parquet": lambda: spark.read.parquet(table_path(data_dir, TRIPS)),
+        "csv": lambda: spark.read.csv(csv_path, header=True, inferSchema=True, multiLine=True),
+    }
+    for kind, read in stored.items():
+        count = lambda read=read: read().agg(F.count(F.lit(1)).alias("row_count"))
+        rows += _run(spark, "comparison", kind, [("format_count", count)])
     for n in (4, 8, 16):
-        frames.append(
-            _run(
-                spark,
-                "comparison",
-                f"{n}_partitions",
-                [("repartitioned_count", lambda n=n: layout.repartitioned_counts(trips, (n,)))],
-                plans=False,
-            )
-        )
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        count = lambda n=n: layout.repartitioned_counts(trips, (n,))
+        rows += _run(spark, "comparison", f"{n}_partitions", [("repartitioned_count", count)])
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
