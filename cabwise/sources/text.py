@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions import text as rules
-from cabwise.schema import require_columns
+from cabwise.schema import TRIP_COLUMNS, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +127,20 @@ def first_line(lines: DataFrame) -> Column:
     )
 
 
+def read_export_lines(spark: SparkSession, path: str, header: str = ",".join(TRIP_COLUMNS)) -> DataFrame:
+    """(file_name, line_no, value) for the lines of CSV files, as the parsing functions take them.
+
+    ``header`` is the line that each file begins with.  Large files are read in
+    pieces, where a line's number is not known: ``line_no`` is 1 for headers and
+    null for all others.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.when(F.col("value") == F.lit(header), F.lit(1)).cast("bigint").alias("line_no"),
+        "value",
+    )
+
+
 def classify_trip_lines(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
     """Every line with its parsed fields and ``reason`` (NULL when it parses).
 

@@ -13,6 +13,7 @@ from cabwise.schema import TRIP_COLUMNS
 from cabwise.sources import csv as csv_io
 from cabwise.sources import layout as day_layout
 from cabwise.sources import text as trip_text
+from cabwise.sources.parquet import trips_in
 from tests.oracle import assert_same_rows, duck_rows
 
 HEADER = ",".join(TRIP_COLUMNS)
@@ -184,3 +185,15 @@ def test_csv_keeps_spaces_empty_strings_and_line_breaks(spark, tmp_path):
     zones.write_text('"LocationID","Borough","Zone","service_zone"\r\n1,"","A",\r\n')
     for infer in (False, True):
         assert tuple(load_zones_csv(spark, str(zones), infer=infer).first()) == (1, "", "A", None)
+
+
+def test_exported_folder_parses_as_text(spark, sf_small, tmp_path):
+    trips = trips_in(spark, sf_small)
+    csv_io.export_csv(trips.repartition(3), str(tmp_path / "export"))
+    lines = trip_text.read_export_lines(spark, str(tmp_path / "export"))
+    assert lines.where("line_no = 1").count() == 3
+    columns = ["PULocationID", "trip_distance", "fare_amount", "tip_amount", "total_amount"]
+    parsed = trip_text.parse_trip_lines(lines).select(columns)
+    expected = trips.select(columns)
+    assert parsed.count() == expected.count()
+    assert parsed.exceptAll(expected).isEmpty()
