@@ -36,6 +36,18 @@ def pickup_hour(time_col: ColumnLike = PICKUP_TIME) -> Column:
     return F.hour(_col(time_col))
 
 
+def hour_start(time_col: ColumnLike) -> Column:
+    """The clock hour that a wall-clock timestamp falls in, in any session time zone."""
+    time = _col(time_col)
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
+def microseconds_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Elapsed wall-clock microseconds, in any session time zone."""
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def duration_minutes(
     start: ColumnLike = PICKUP_TIME, end: ColumnLike = DROPOFF_TIME
 ) -> Column:

@@ -18,6 +18,7 @@ PICKUP_FIELD = 1
 PASSENGERS_FIELD = 3
 DISTANCE_FIELD = 4
 PICKUP_ZONE_FIELD = 7
+DROP_OFF_ZONE_FIELD = 8
 PAYMENT_FIELD = 9
 FARE_FIELD = 10
 TIP_FIELD = 13

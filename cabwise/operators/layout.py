@@ -4,6 +4,7 @@ repartitioned counts.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -48,6 +49,38 @@ def cache_reuse_counts(
     )
 
 
+def cache_speed_comparison(trips: DataFrame, min_fare: float = 20.0, min_distance: float = 5.0) -> DataFrame:
+    """Time the counts of :func:`cache_reuse_counts` without and with a materialised copy.
+
+    The uncached counts come first, while no copy exists that Spark could read
+    instead of the table.  Output: a row each for ``cached`` false and true, with
+    both counts, the seconds spent on the copy and the seconds spent on counting.
+    """
+    require_columns(trips, "fare_amount", "trip_distance")
+    subset = trips.filter(F.col("fare_amount") > F.lit(min_fare)).select("trip_distance")
+
+    def timed_counts() -> tuple[int, int, float]:
+        start = time.perf_counter()
+        counts = subset.count(), subset.filter(F.col("trip_distance") > F.lit(min_distance)).count()
+        return *counts, time.perf_counter() - start
+
+    n, n_long, seconds = timed_counts()
+    rows = [(False, n, n_long, 0.0, seconds)]
+    start = time.perf_counter()
+    subset.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        subset.write.format("noop").mode("overwrite").save()
+        prepared = time.perf_counter() - start
+        n, n_long, seconds = timed_counts()
+    finally:
+        subset.unpersist()
+    rows.append((True, n, n_long, prepared, seconds))
+    return trips.sparkSession.createDataFrame(
+        rows,
+        "cached boolean, subset_count bigint, long_trip_count bigint, prepare_seconds double, count_seconds double",
+    )
+
+
 REPARTITIONED_COUNTS_SQL = """
 SELECT p.num_partitions, (SELECT COUNT(*) FROM yellow_trips WHERE fare_amount > 20) AS trip_count
 FROM (VALUES (4), (8), (16)) AS p(num_partitions)

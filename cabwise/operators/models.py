@@ -314,3 +314,44 @@ def fare_anomaly_model(
         "predicted_fare",
         F.try_divide(residual, scale).alias("anomaly_score"),
     )
+
+
+# -- trip duration -----------------------------------------------------------
+
+
+def trip_duration_model(trips: DataFrame, held_out_from: str = "2024-01-25", reg_param: float = 0.001) -> DataFrame:
+    """Predict the minutes of trips from ``held_out_from`` on, learning from earlier ones.
+
+    A linear model of the logarithm of a trip's minutes on the logarithm of its
+    distance, its zones and its hour and day of the week, so that predictions are
+    always above 0.  Only trips that end after they begin take part.  Output: a row per held-out trip
+    with what the prediction rests on, actual_minutes and predicted_minutes.
+    """
+    known = (PICKUP_TIME, "PULocationID", "DOLocationID", "trip_distance")
+    require_columns(trips, *known, DROPOFF_TIME)
+    distance = F.greatest(F.coalesce(F.nanvl("trip_distance", F.lit(0.0)), F.lit(0.0)), F.lit(0.0))
+    category = lambda column: F.coalesce(F.greatest(column, F.lit(-1)) + 1, F.lit(0)).cast("double")
+    featured = trips.where(F.col(DROPOFF_TIME) > F.col(PICKUP_TIME)).select(
+        *known,
+        duration_minutes().alias("actual_minutes"),
+        F.log(duration_minutes()).alias("log_minutes"),
+        F.log1p(distance).alias("log_distance"),
+        F.log(distance + F.lit(0.1)).alias("log_short_distance"),
+        category(F.col("PULocationID")).alias("pickup"),
+        category(F.col("DOLocationID")).alias("dropoff"),
+        pickup_hour().cast("double").alias("hour"),
+        F.dayofweek(PICKUP_TIME).cast("double").alias("weekday"),
+    )
+    categories = ["pickup", "dropoff", "hour", "weekday"]
+    vectors = [f"{name}_vec" for name in categories]
+    is_later = F.col(PICKUP_TIME) >= F.lit(held_out_from).cast("timestamp_ntz")
+    model = Pipeline(
+        stages=[
+            OneHotEncoder(inputCols=categories, outputCols=vectors, handleInvalid="keep"),
+            VectorAssembler(inputCols=["log_distance", "log_short_distance", *vectors], outputCol="features"),
+            LinearRegression(labelCol="log_minutes", predictionCol="log_predicted", regParam=reg_param, maxIter=50),
+        ]
+    ).fit(featured.where(~is_later))
+    return model.transform(featured.where(is_later)).select(
+        *known, "actual_minutes", F.exp("log_predicted").alias("predicted_minutes")
+    )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabwise.functions.columns import record_fingerprint
+from cabwise.functions.columns import exact_sum, record_fingerprint
 from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, require_columns
 
 TRIP_TABLE_PROFILE_SQL = """
@@ -41,6 +41,44 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates()
 
 
+#: Records equal in these columns are versions of one trip's charge.
+TRIP_IDENTITY = (
+    "VendorID",
+    PICKUP_TIME,
+    DROPOFF_TIME,
+    "PULocationID",
+    "DOLocationID",
+    "trip_distance",
+)
+
+NET_TRIP_CHARGES_SQL = """
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance,
+       COUNT(*) AS record_count, ROUND(SUM(fare_amount), 2) AS net_fare, ROUND(SUM(total_amount), 2) AS net_total
+FROM (SELECT DISTINCT * FROM yellow_trips) GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+
+def net_trip_charges(trips: DataFrame) -> DataFrame:
+    """One net charge per trip, from the charge, its voids and its corrections.
+
+    A void repeats the trip with negative amounts, so the sum over a trip's
+    distinct records is what was charged in the end, to the cent.  Resubmitted
+    copies count once; they are told apart by a 128-bit fingerprint of the whole
+    record, so only the trip's identity, two amounts and the fingerprint are
+    shuffled.  A void without its charge stays, with its negative amounts.
+    """
+    require_columns(trips, *TRIP_IDENTITY, "fare_amount", "total_amount")
+    first, second = record_fingerprint(tuple(trips.columns), trips.schema)
+    records = trips.select(
+        *TRIP_IDENTITY, "fare_amount", "total_amount", first.alias("_record_a"), second.alias("_record_b")
+    ).dropDuplicates([*TRIP_IDENTITY, "_record_a", "_record_b"])
+    return records.groupBy(*TRIP_IDENTITY).agg(
+        F.count(F.lit(1)).alias("record_count"),
+        F.round(exact_sum("fare_amount"), 2).alias("net_fare"),
+        F.round(exact_sum("total_amount"), 2).alias("net_total"),
+    )
+
+
 # Components that make up ``total_amount``, summed with NULL as 0.
 TOTAL_COMPONENTS = (
     "fare_amount",

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.operators import daily, fares, fraud, graph, layout, lookup, models, quality, tips, zones
+from cabwise.operators import daily, fares, fleet, fraud, graph, layout, lookup, models, quality, tips, zones
 from cabwise.plans import sql as sql_views
 from cabwise.session import scratch_path
 from cabwise.sources import csv as csv_io
+from cabwise.sources import deliveries
 from cabwise.sources import layout as day_layout
 from cabwise.sources import text as trip_text
 from cabwise.sources.parquet import TRIPS, lines_in, table_path, trips_in, zones_in
@@ -60,6 +61,32 @@ def quarantine_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def reparse_trip_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips exported as CSV text and parsed again from its raw lines."""
+    return trip_text.reparse_trip_export(trips_in(spark, data_dir), scratch_path(spark, "trips-csv"))
+
+
+def publish_month_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published trips of January 2024, with zone names, stored by pickup day."""
+    published, _ = deliveries.publish_month_table(
+        trips_in(spark, data_dir),
+        zones_in(spark, data_dir),
+        scratch_path(spark, "published-trips"),
+        scratch_path(spark, "rejected-trips"),
+    )
+    return published
+
+
+def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per day before and after those held back in vehicles are merged in."""
+    return deliveries.merge_late_trips(trips_in(spark, data_dir), scratch_path(spark, "trips-by-day"))
+
+
+def text_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups plus drop-offs per zone among the parsed text records."""
+    return zones.zone_activity(trip_text.trip_line_ends(lines_in(spark, data_dir)))
+
+
 def text_suspicious_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large-fare, very short trips among the parsed text records."""
     parsed = trip_text.parse_trip_lines(lines_in(spark, data_dir))
@@ -99,6 +126,11 @@ def cache_reuse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.cache_reuse_counts(trips_in(spark, data_dir))
 
 
+def cache_speed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds that the two counts take without and with a materialised copy."""
+    return layout.cache_speed_comparison(trips_in(spark, data_dir))
+
+
 def repartitioned_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares above 20 counted after redistributing into 4, 8 and 16 partitions."""
     return layout.repartitioned_counts(trips_in(spark, data_dir))
@@ -109,6 +141,11 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_trips(trips_in(spark, data_dir))
 
 
+def net_trip_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One net charge per trip from all versions of its record."""
+    return quality.net_trip_charges(trips_in(spark, data_dir))
+
+
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing each of eight plausibility checks."""
     return quality.trip_quality_report(trips_in(spark, data_dir))
@@ -379,3 +416,26 @@ def tip_given_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip scored by how unusual its fare is for its distance, time and zones."""
     return models.fare_anomaly_model(trips_in(spark, data_dir))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual minutes of the trips from 2024-01-25 on."""
+    return models.trip_duration_model(trips_in(spark, data_dir))
+
+
+# -- use of the fleet --------------------------------------------------------
+
+
+def trips_under_way_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once in each hour, and all their minutes."""
+    return fleet.trips_under_way_by_hour(trips_in(spark, data_dir))
+
+
+def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and their running difference per zone and hour."""
+    return fleet.zone_cab_balance(trips_in(spark, data_dir))
+
+
+def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median minutes from a drop-off to the next pickup in its zone."""
+    return fleet.wait_for_next_pickup(trips_in(spark, data_dir))

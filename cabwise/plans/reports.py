@@ -21,8 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.functions import text as text_rules
 from cabwise.operators import daily, fares, fraud, layout, lookup, quality, tips, zones
+from cabwise.plans import batch
 from cabwise.plans import sql as sql_views
 from cabwise.session import scratch_path
 from cabwise.sources import csv as csv_io
@@ -37,9 +37,6 @@ REPORT_SCHEMA = (
 
 Question = tuple[str, Callable[[], DataFrame]]
 
-#: Where a line of the CSV export has the drop-off zone, counted from 0.
-_DROP_OFF_FIELD = 8
-
 
 def _plan_text(df: DataFrame) -> str:
     out = io.StringIO()
@@ -190,9 +187,7 @@ def text_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first row is the ingest; its answer is the table of parsed trips.
     """
-    drop_off = text_rules.code_value(F.get(F.split("value", ",", -1), F.lit(_DROP_OFF_FIELD)), "int")
-    lines = trip_text.classify_trip_lines(lines_in(spark, data_dir)).where("reason IS NULL")
-    trips = lines.select(*trip_text.PARSED_COLUMNS, drop_off.alias("DOLocationID"))
+    trips = trip_text.trip_line_ends(lines_in(spark, data_dir))
     ingest = _run(spark, "text", "text", [("ingest", lambda: trips)])
     parsed = spark.read.schema(trips.schema).parquet(ingest[0][5])
     zone_table = zones_in(spark, data_dir)
@@ -257,3 +252,92 @@ def api_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
         count = lambda n=n: layout.repartitioned_counts(trips, (n,))
         rows += _run(spark, "comparison", f"{n}_partitions", [("repartitioned_count", count)])
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+#: The report's questions in order, with the columns that name a row of each answer.
+ANSWERS = (
+    (batch.suspicious_trip_count, ()),
+    (batch.fare_summary, ()),
+    (batch.revenue_by_zone_payment, ("zone_id", "payment_type")),
+    (batch.busiest_zones, ("zone_id",)),
+    (batch.daily_moving_average, ("trip_date",)),
+    (batch.high_tip_zones_vs_trips, ("zone_id",)),
+    (batch.zone_revenue_by_id, ("zone_id",)),
+    (batch.zone_activity, ("zone_id",)),
+    (batch.partition_trips_by_day, ("pickup_date",)),
+    (batch.cache_reuse_counts, ()),
+)
+
+
+def _as_measures(number: int, answer: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """An answer with a row for each of its numbers."""
+    numbers = [name for name, kind in answer.dtypes if name not in keys and kind in ("int", "bigint", "double")]
+    measures = [F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value")) for name in numbers]
+    item = F.concat_ws("/", *[F.coalesce(F.col(key).cast("string"), F.lit("")) for key in keys]) if keys else F.lit("")
+    label = F.col("zone") if "zone" in answer.columns else F.lit(None).cast("string")
+    return answer.select(
+        F.lit(number).alias("question"), item.alias("item"), F.inline(F.array(*measures)), label.alias("label")
+    )
+
+
+def trip_report_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full answers of the ten questions, written to one table and read back.
+
+    A row is one number of one answer row: the question, the row's key as text,
+    the number's name and value, and the zone's name where the answer has one.
+    """
+    path = scratch_path(spark, "report-answers")
+    for number, (ask, keys) in enumerate(ANSWERS, 1):
+        answer = _as_measures(number, ask(spark, data_dir), keys)
+        answer.write.mode("append").parquet(path)
+    return spark.read.schema(answer.schema).parquet(path)
+
+
+ZONE_ID_REVENUE = """
+    SELECT per_id.zone_id, z.Zone AS zone, z.Borough AS borough, per_id.revenue
+    FROM (SELECT PULocationID AS zone_id, SUM(total_amount) AS revenue FROM taxi_trips GROUP BY ALL) per_id
+    LEFT JOIN zone_lookup z ON per_id.zone_id = z.LocationID
+    ORDER BY revenue DESC, zone_id"""
+
+
+def _same_rows(left: DataFrame, right: DataFrame, tolerance: float = 1e-9) -> bool:
+    """Whether two answers hold the same rows, order aside; doubles may differ by ``tolerance`` of their size.
+
+    Rows are matched by their other columns, which must tell them apart.
+    """
+    doubles = [name for name, kind in left.dtypes if kind == "double"]
+    a, b = left.withColumn("_here", F.lit(True)).alias("a"), right.withColumn("_here", F.lit(True)).alias("b")
+    of = lambda side, name: F.col(f"{side}.{name}")
+    matched = F.lit(True)
+    for name in left.columns:
+        if name not in doubles:
+            matched = matched & of("a", name).eqNullSafe(of("b", name))
+    same = of("a", "_here").isNotNull() & of("b", "_here").isNotNull()
+    for name in doubles:
+        x, y = of("a", name), of("b", name)
+        close = F.abs(x - y) <= F.lit(tolerance) * F.greatest(F.abs(x), F.abs(y))
+        same = same & (x.eqNullSafe(y) | F.coalesce(close, F.lit(False)))
+    return a.join(b, matched, "full").where(~same).isEmpty()
+
+
+def interface_plan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five questions, each composed from calls and asked in SQL: both plans, and whether the answers agree."""
+    sql_views.register_views(trips_in(spark, data_dir), zones_in(spark, data_dir))
+    pairs = [
+        (batch.count_above_fare, "SELECT COUNT(*) AS trip_count FROM taxi_trips WHERE fare_amount > 20"),
+        (batch.avg_fare_by_payment, "SELECT payment_type, AVG(fare_amount) AS avg_fare FROM taxi_trips GROUP BY ALL"),
+        (batch.zone_revenue_by_id, ZONE_ID_REVENUE),
+        (batch.daily_moving_average, SQL_QUESTIONS["q5_daily_moving_average"]),
+        (batch.suspicious_by_zone, SUSPICIOUS_PER_ZONE),
+    ]
+    rows = []
+    for number, (ask, text) in enumerate(pairs, 1):
+        name = ask.__name__
+        questions = [(name, lambda ask=ask: ask(spark, data_dir)), (name, lambda text=text: spark.sql(text))]
+        called, queried = _run(spark, "plans", "both", questions)
+        answers = [spark.read.parquet(row[5]) for row in (called, queried)]
+        rows.append((number, name, called[6], queried[6], called[3], _same_rows(*answers)))
+    return spark.createDataFrame(
+        rows,
+        "test int, question string, call_plan string, text_plan string, answer_rows bigint, answers_equal boolean",
+    )

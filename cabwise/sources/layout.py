@@ -57,6 +57,23 @@ def write_by_day(
     writer.parquet(path)
 
 
+def merge_by_day(trips: DataFrame, path: str, time_col: str = PICKUP_TIME) -> None:
+    """Add records to the day-partitioned table at ``path``, rewriting only their days.
+
+    Records that the table has already are not added again, and a rewritten day
+    holds each record once, so a merge can be repeated.  A day is replaced when
+    its new files are complete.
+    """
+    added = with_pickup_date(trips, time_col)
+    days = [row[0] for row in added.select(PARTITION_COLUMN).distinct().collect()]
+    if not days:
+        return
+    stored = trips.sparkSession.read.schema(added.schema).parquet(path).filter(F.col(PARTITION_COLUMN).isin(days))
+    merged = stored.unionByName(added).dropDuplicates().hint("rebalance", PARTITION_COLUMN)
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PARTITION_COLUMN).parquet(path)
+
+
 def read_days(spark: SparkSession, path: str, dates: Sequence[str | dt.date]) -> DataFrame:
     """Rows of the requested days only; other day folders are never opened."""
     days = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cabwise.functions import text as rules
 from cabwise.schema import TRIP_COLUMNS, require_columns
+from cabwise.sources.csv import export_csv
 
 log = logging.getLogger(__name__)
 
@@ -114,6 +115,26 @@ ORDER BY ROUND(revenue, 6) DESC, zone_id
 """
 
 
+TEXT_ZONE_ACTIVITY_SQL = CLASSIFIED_TRIP_LINES_SQL + r"""
+, ends AS (
+  SELECT PULocationID AS zone_id, 1 AS pickups, 0 AS dropoffs FROM classified WHERE reason IS NULL
+  UNION ALL
+  SELECT CASE WHEN f = '' THEN 0 WHEN regexp_full_match(f, '\s*[+-]?\d+\s*')
+              THEN TRY_CAST(regexp_replace(f, '^\s+|\s+$', '', 'g') AS INTEGER) END, 0, 1
+  FROM (SELECT string_split(value, ',')[9] AS f FROM classified WHERE reason IS NULL))
+SELECT zone_id, SUM(pickups) AS pickup_count, SUM(dropoffs) AS dropoff_count, COUNT(*) AS total_activity
+FROM ends WHERE zone_id IS NOT NULL
+GROUP BY zone_id HAVING SUM(pickups) > 0 AND SUM(dropoffs) > 0
+ORDER BY total_activity DESC, zone_id
+"""
+
+REPARSE_TRIP_EXPORT_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, COALESCE(passenger_count, 0) AS passenger_count,
+       trip_distance, PULocationID, payment_type, fare_amount, tip_amount, total_amount
+FROM yellow_trips
+"""
+
+
 def first_line(lines: DataFrame) -> Column:
     """The text of line 1 of the first file by name, as a scalar subquery.
 
@@ -217,6 +238,19 @@ def parse_trip_lines(lines: DataFrame, header: Column | str | None = None) -> Da
     )
 
 
+def trip_line_ends(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
+    """The lines that parse, as typed trip records with their drop-off zone too.
+
+    A drop-off zone that is not an integer is null; an empty one is 0.
+    """
+    drop_off = F.get(F.split(F.col("value"), ",", -1), F.lit(rules.DROP_OFF_ZONE_FIELD))
+    return (
+        classify_trip_lines(lines, header)
+        .filter(F.col("reason").isNull())
+        .select(*PARSED_COLUMNS, rules.code_value(drop_off, "int").alias("DOLocationID"))
+    )
+
+
 def quarantined_lines(lines: DataFrame, header: Column | str | None = None) -> DataFrame:
     """The rejected lines, unchanged, each with the reason it was rejected."""
     return (
@@ -280,3 +314,10 @@ def ingest_trip_text(
     n_kept = written.count()
     counts = {"kept": n_kept, "dropped": lines.count() - n_kept}
     return written, _reported(counts, path)
+
+
+def reparse_trip_export(trips: DataFrame, path: str) -> DataFrame:
+    """Export the trips as CSV text at ``path`` and parse that folder's raw lines."""
+    export_csv(trips, path)
+    header = ",".join(trips.columns)
+    return parse_trip_lines(read_export_lines(trips.sparkSession, path, header), header)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from cabwise.operators import daily, fares, fraud, graph, layout, lookup, quality, tips, zones
+from cabwise.operators import daily, fares, fleet, fraud, graph, layout, lookup, quality, tips, zones
 from cabwise.plans import batch
 from cabwise.plans import sql as sql_views
 from cabwise.sources import csv as csv_io
+from cabwise.sources import deliveries
 from cabwise.sources import layout as day_layout
 from cabwise.sources import parquet as parquet_io
 from cabwise.sources import text as trip_text
@@ -106,6 +107,14 @@ CASES = {
         True,
     ),
     "zone_hop_distance": (batch.zone_hop_distance, graph.ZONE_HOP_DISTANCE_SQL, True),
+    "reparse_trip_export": (batch.reparse_trip_export, trip_text.REPARSE_TRIP_EXPORT_SQL, False),
+    "publish_month_table": (batch.publish_month_table, deliveries.PUBLISH_MONTH_TABLE_SQL, False),
+    "merge_late_trips": (batch.merge_late_trips, deliveries.MERGE_LATE_TRIPS_SQL, False),
+    "net_trip_charges": (batch.net_trip_charges, quality.NET_TRIP_CHARGES_SQL, False),
+    "text_zone_activity": (batch.text_zone_activity, trip_text.TEXT_ZONE_ACTIVITY_SQL, True),
+    "trips_under_way_by_hour": (batch.trips_under_way_by_hour, fleet.TRIPS_UNDER_WAY_BY_HOUR_SQL, False),
+    "zone_cab_balance": (batch.zone_cab_balance, fleet.ZONE_CAB_BALANCE_SQL, False),
+    "wait_for_next_pickup": (batch.wait_for_next_pickup, fleet.WAIT_FOR_NEXT_PICKUP_SQL, False),
     "zone_sessions": (batch.zone_sessions, zones.ZONE_SESSIONS_SQL, True),
 }
 
