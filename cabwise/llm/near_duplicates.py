@@ -114,7 +114,8 @@ def _galaxies(postings: DataFrame) -> DataFrame:
         .select("key", "node", "n")
     )
     shared = written(shared, "shared-keys")
-    known = shared.groupBy("node").agg(F.sum("n").alias("n"))
+    # Written, so that the join below can split a set with very many keys over several tasks.
+    known = written(shared.groupBy("node").agg(F.sum("n").alias("n")), "known-sets")
     leader = F.max(F.struct("n", "node")).over(on_key)["node"]
     return shared.select("key", "node").join(known, "node").select(leader.alias("leader"), "node").distinct()
 
