@@ -71,3 +71,17 @@ def test_api_comparison_report(spark, sf_small):
         assert left.plan and right.plan
         assert _same(_answer(spark, left), _answer(spark, right)), question
     assert _answer(spark, answers["format_count", "parquet"]) == _answer(spark, answers["format_count", "csv"])
+
+
+def test_answers_in_one_table(spark, sf_small):
+    answers = reports.trip_report_answers(spark, sf_small)
+    assert {r.question for r in answers.select("question").distinct().collect()} == set(range(1, 11))
+    assert answers.count() == answers.select("question", "item", "measure").distinct().count()
+    busiest = {(r.item, r.value) for r in answers.where("question = 4").collect()}
+    assert busiest == {(str(r.zone_id), float(r.trip_count)) for r in zones.busiest_zones(trips_in(spark, sf_small), k=10).collect()}
+
+
+def test_plans_side_by_side(spark, sf_small):
+    rows = reports.interface_plan_comparison(spark, sf_small).collect()
+    assert len(rows) == 5
+    assert all(r.answers_equal and r.call_plan and r.text_plan for r in rows)
