@@ -52,7 +52,7 @@ def duration_minutes(
     start: ColumnLike = PICKUP_TIME, end: ColumnLike = DROPOFF_TIME
 ) -> Column:
     """Elapsed wall-clock minutes between two timestamps, seconds as fractions."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    return microseconds_between(start, end) / F.lit(60_000_000.0)
 
 
 def is_suspicious(
