@@ -121,7 +121,7 @@ def _galaxies(postings: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFrame:
-    """(doc_id, version, n_shingles, component_id) for every row of ``docs``.
+    """(doc_id, version, n_shingles, component_id, root) for every row of ``docs``.
 
     A document is the set of its runs of ``words`` words; a shorter text is one
     run.  Words stand between whitespace and A-Z count as a-z.  Two documents
@@ -130,8 +130,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, words: int = 4) ->
     included.
 
     Texts without words, null ones included, have no runs and no links.  Rows
-    with a null doc_id link others but never name a component.  Repeated rows
-    are in one component.  ``version`` is ``xxhash64`` of the text.  Other
+    with a null doc_id link others but never name a component.  Components whose
+    documents have no doc_id, or share one, differ in ``root``, which is null
+    for texts without words.  Repeated rows are in one component.  ``version`` is ``xxhash64`` of the text.  Other
     columns are ignored.  An empty table gives an empty table.  Sets are told
     apart by 64-bit names.
 
@@ -186,7 +187,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, words: int = 4) ->
     own = profile.drop("sketch").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = own.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return own.join(least, "root", "left").select(
-        "doc_id", "version", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "version", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "root"
     )
 
 
@@ -199,10 +200,10 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80, words: int = 5) -> Data
     """
     groups = written(group_near_duplicates(docs, percent, words), "near-groups")
     rest = groups.where("n_shingles > 0")
-    first = rest.groupBy("component_id").agg(F.min(F.struct("doc_id", "version")).alias("first"))
+    first = rest.groupBy("root").agg(F.min(F.struct("doc_id", "version")).alias("first"))
     gone = (
         rest.alias("g")
-        .join(first.alias("f"), F.col("g.component_id").eqNullSafe(F.col("f.component_id")))
+        .join(first.alias("f"), "root")
         .where(~F.struct("g.doc_id", "g.version").eqNullSafe(F.col("first")))
         .select("g.doc_id", "g.version")
         .distinct()

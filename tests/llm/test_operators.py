@@ -73,6 +73,14 @@ def test_near_duplicates_match_brute_force(spark, odd_rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if least[i] == i}
 
 
+def test_unrelated_texts_without_an_id_of_their_own_all_stay(spark):
+    rng = random.Random(6)
+    texts = [" ".join(_words(rng, 40)) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[4])]
+    kept = near_duplicates.keep_one_of_each(docs_of(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted((str(i), text) for i, text in rows[:5])
+
+
 def test_shared_lines_stay_only_in_the_last_document(spark):
     line = "This line is found nearly everywhere"
     rows = [(1, f"a\n {line} \nb"), (2, f"{line.upper()}\n{line}"), (3, f"{line}\n"), (3, f"{line}\n"), (4, None), (None, "x\n\n")]
