@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,19 +90,32 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, threshold:
 
     ``places`` are (at, label) for each phrase of :data:`PHRASES`, where ``at``
     counts words from 0.  ``labels`` adds those of all notices of which some
-    line holds a share of at least ``threshold`` of the distinct words; of one
-    family, a line counts for the notice it shares most words with.  ``score``
+    block holds a share of at least ``threshold`` of the distinct words; of one
+    family, a block counts for the notice it shares most words with.  ``score``
     is 1 where a phrase stands, else the largest share found, else 0.
 
+    Blocks are the lines and, as notices are often wrapped, runs of words across
+    lines.  These overlap so that any run twice as long as the longest notice
+    lies within one.
+
     Null text has no words.  Rows equal in doc_id and text are reported once.
     Other columns are ignored.  An empty table gives an empty table.
     """
     spark = docs.sparkSession
     table = _notice_table(spark, notices, threshold)
     # The notices are a parameter, so their vocabulary is small.
-    vocabulary = sorted(row.token for row in table.select(F.explode("tokens").alias("token")).distinct().collect())
-    fewest = min(row.need for row in table.select("need").collect())
-    known = F.array(*[F.lit(token) for token in vocabulary])
+    wanted = table.select("tokens", "need", F.size(terms(F.col("notice"))).alias("length")).collect()
+    fewest, longest = min(row.need for row in wanted), max(row.length for row in wanted)
+    array_of = lambda tokens: F.array(*[F.lit(token) for token in tokens])
+    known = array_of(sorted({token for row in wanted for token in row.tokens}))
+    holds_notice = lambda words: functools.reduce(
+        Column.__or__, [F.size(F.array_intersect(words, array_of(row.tokens))) >= row.need for row in wanted]
+    )
+    # Most texts lack the words of every notice, so they need no runs; nor does a single line.
+    runs = lambda lines, words: F.when(
+        (F.size(lines) > 1) & bind(F.array_intersect(words, known), holds_notice),
+        F.transform(F.sequence(F.lit(1), F.size(words), F.lit(longest)), lambda at: F.slice(words, at, 3 * longest)),
+    ).otherwise(F.array().cast("array<array<string>>"))
     text = F.coalesce("text", F.lit(""))
     by_line = F.transform(F.split(text, "\n"), terms)
     read = bind(
@@ -113,7 +127,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, threshold:
                 _phrase_places(words).alias("places"),
                 F.array_intersect(words, known).alias("known"),
                 F.filter(
-                    F.transform(lines, lambda line: F.array_intersect(line, known)), lambda line: F.size(line) >= fewest
+                    F.transform(F.concat(lines, runs(lines, words)), lambda block: F.array_intersect(block, known)),
+                    lambda block: F.size(block) >= fewest,
                 ).alias("blocks"),
             ),
         ),

@@ -216,6 +216,22 @@ def test_license_phrases_and_notices(spark):
     assert found[4].n_words == 0 and found[5].labels == [] and found[None].labels == ["gpl"]
 
 
+def test_wrapped_license_notices_are_found(spark):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\n'
+        "in the Software without restriction, including without limitation the rights"
+    )
+    bsd = (
+        "# Redistribution and use in source and binary forms, with or without\n"
+        "# modification, are permitted provided that the following conditions\n# are met:"
+    )
+    before = "\n".join(f"line {n} of a file" for n in range(37))
+    rows = [(1, mit), (2, bsd), (3, f"{before}\n{mit}\n\n{bsd}\n{before}"), (4, before)]
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs_of(spark, rows)).collect()}
+    assert found == {1: (["mit"], 1.0), 2: (["bsd"], 1.0), 3: (["bsd", "mit"], 1.0), 4: ([], 0.0)}
+
+
 def test_fluency_tells_shuffled_noise_from_text(spark):
     # Made up: text follows a chain of words, noise draws letters at random.
     rng = random.Random(8)
