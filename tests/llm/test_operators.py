@@ -250,6 +250,8 @@ def test_fluency_tells_shuffled_noise_from_text(spark):
     found = {r.doc_id: r for r in fluency.judge_fluency(docs_of(spark, rows), labels).collect()}
     assert sum(found[i].kept for i in range(400, 600)) >= 180
     assert not any(found[i].kept for i in [*range(600, 650), 700, 701]) and found[700].perplexity is None
+    joined = fluency.judge_fluency(docs_of(spark, rows), labels, at_hand=50).collect()
+    assert {r.doc_id: r.perplexity for r in joined} == pytest.approx({i: r.perplexity for i, r in found.items()})
 
 
 def test_empty_tables(spark):
