@@ -254,6 +254,23 @@ def test_fluency_tells_shuffled_noise_from_text(spark):
     assert {r.doc_id: r.perplexity for r in joined} == pytest.approx({i: r.perplexity for i, r in found.items()})
 
 
+def test_a_few_insults_in_ordinary_text_are_enough(spark):
+    # Made up: "insult" words stand for real ones, three in a text of 200 words.
+    rng = random.Random(9)
+    ordinary = [f"w{k}" for k in range(150)]
+
+    def text(toxic):
+        words = rng.choices(ordinary, k=200)
+        at = rng.randrange(190)
+        return " ".join([*words[:at], *(rng.choices([f"insult{k}" for k in range(9)], k=3) if toxic else []), *words[at:]])
+
+    rows = [(i, text(toxic=i % 4 == 0)) for i in range(600)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in fluency.judge_fluency(docs_of(spark, rows), labels).where("kept").collect()}
+    assert not [i for i in range(400, 600, 4) if i in kept]
+    assert sum(i in kept for i in range(400, 600) if i % 4) >= 140
+
+
 def test_empty_tables(spark):
     docs = docs_of(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
