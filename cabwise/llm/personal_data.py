@@ -87,71 +87,92 @@ def find_entities(docs: DataFrame, context_words: int = 5) -> DataFrame:
     )
 
 
-def _terms_near(entities: DataFrame) -> DataFrame:
-    """(doc_id, version, entity, context, term, start, end) for the words around each entity."""
-
-    def placed(context: Column, offset: Column) -> Column:
-        gaps, found = F.split(context, _TERM), F.regexp_extract_all(context, F.lit(_TERM), F.lit(0))
-        step = lambda state, part: F.struct(
-            (state["at"] + F.length(part["gap"]) + F.coalesce(F.length(part["term"]), F.lit(0))).alias("at"),
-            F.concat(
-                state["out"],
-                F.array(F.struct(part["term"].alias("term"), (state["at"] + F.length(part["gap"])).alias("start"))),
-            ).alias("out"),
-        )
-        begin = F.struct(offset.alias("at"), F.array().cast("array<struct<term:string,start:bigint>>").alias("out"))
-        return F.aggregate(F.arrays_zip(gaps.alias("gap"), found.alias("term")), begin, step)["out"]
-
-    around = F.concat(
-        placed(F.col("before"), F.col("start") - F.length("before")), placed(F.coalesce("after", F.lit("")), F.col("end"))
-    )
+def _distinct_terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+
+
+def _same_document(left: str, right: str) -> Column:
+    return F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id")) & (F.col(f"{left}.version") == F.col(f"{right}.version"))
+
+
+def _held_entities(entities: DataFrame) -> DataFrame:
+    """(doc_id, version, entity, context): each entity of a document once, with the words around it."""
     same_entity = F.when(F.col("kind").isin("card", "phone"), F.regexp_replace("match", "[^0-9]", "")).otherwise(F.lower("match"))
-    return (
-        entities.select("doc_id", "version", same_entity.alias("entity"), F.xxhash64("before", "after").alias("context"), F.explode(around).alias("t"))
-        .where("t.term is not null")
-        .select("doc_id", "version", "entity", "context", F.lower("t.term").alias("term"), "t.start", (F.col("t.start") + F.length("t.term")).alias("end"))
-    )
+    return entities.groupBy("doc_id", "version", same_entity.alias("entity")).agg(F.min(F.xxhash64("before", "after")).alias("context"))
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame, min_contexts: int, threshold: float) -> DataFrame:
-    """(entity, term, disclosure): words that tell which entity stands beside them.
+def revealing_terms(docs: DataFrame, held: DataFrame, min_contexts: int, threshold: float) -> DataFrame:
+    """(entity, term, disclosure): words that tell which entity stands in the same document.
 
     An entity e is worth -log p(e) bits, where p(e) is the share of documents
     with it.  A term t discloses log(p(e|t) / p(e)) of these: all, if t never
-    occurs without e.  p(e|t) compares the distinct contexts of e that hold t
-    with all documents that hold t.  Copies of one context count once, and
-    fewer than ``min_contexts`` are no evidence.
+    occurs without e.  p(e|t) compares the distinct contexts of e in documents
+    that hold t with all documents that hold t.  Copies of one context count
+    once, and fewer than ``min_contexts`` are no evidence.
     """
-    together = near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("contexts"))
+    known = held.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.count_distinct("context").alias("contexts"))
+    known = written(known.where(F.col("contexts") >= min_contexts).drop("contexts"), "repeated-entities")
+    places = written(held.join(known, "entity", "left_semi"), "entity-places")
+    text = F.coalesce("text", F.lit(""))
+    own = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
+    together = (
+        own.alias("o")
+        .join(places.alias("p"), _same_document("o", "p"))
+        .select("entity", "context", F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        .distinct()
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("contexts"))
+    )
     pairs = written(together.where(F.col("contexts") >= min_contexts), "disclosing-pairs")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
-    spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
-    held = near.select("entity", "doc_id", "version").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
+    spread = docs.select(F.explode(_distinct_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
     worth = -F.log(F.col("entity_docs") / F.lit(float(docs.count() + 1)))
     given = F.least(F.col("contexts") / F.greatest("term_docs", F.lit(1)), F.lit(1.0))
     return (
         pairs.join(spread, "term")
-        .join(held, "entity")
+        .join(known, "entity")
         .select("entity", "term", (1 + F.log(given) / worth).alias("disclosure"))
         .where(F.col("disclosure") >= threshold)
     )
 
 
+def _places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(doc_id, version, start, end) wherever a ``term`` stands in any document."""
+    text = F.coalesce("text", F.lit(""))
+    own = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
+    holding = own.select("doc_id", "version", F.explode(_distinct_terms(F.col("text"))).alias("term")).join(terms, "term")
+    holding = written(holding.select("doc_id", "version").distinct(), "disclosing-documents")
+    parts = F.arrays_zip(F.split("text", _TERM).alias("gap"), F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)).alias("word"))
+    so_far = Window.partitionBy("doc_id", "version").orderBy("at")
+    length = F.coalesce(F.length("word"), F.lit(0))
+    return (
+        own.alias("o")
+        .join(holding.alias("h"), _same_document("o", "h"), "left_semi")
+        .dropDuplicates(["doc_id", "version"])
+        .select("doc_id", "version", F.posexplode(parts).alias("at", "part"))
+        .select("doc_id", "version", "at", "part.*")
+        .withColumn("end", F.sum(F.length("gap") + length).over(so_far))
+        .withColumn("term", F.lower("word"))
+        .join(terms, "term", "left_semi")
+        .select("doc_id", "version", (F.col("end") - length).alias("start"), "end")
+    )
+
+
 def find_personal_data(docs: DataFrame, min_contexts: int = 3, threshold: float = 0.9) -> DataFrame:
     """(doc_id, version, kind, start, end): personal data and the terms that disclose it.
 
-    Kinds are those of :data:`PATTERNS`, and ``term`` for a word near an entity
-    whose presence tells at least ``threshold`` of what there is to know about
-    which entity it is; see :func:`revealing_terms`.
+    Kinds are those of :data:`PATTERNS`, and ``term`` for a word whose presence
+    in a document tells at least ``threshold`` of what there is to know about
+    which entity the document holds; see :func:`revealing_terms`.  Such a word is
+    found wherever it stands, also in documents without the entity.
 
     Null and empty texts hold nothing.  Rows equal in doc_id and text are
     reported once; ``version`` is ``xxhash64`` of the text.  Other columns are
     ignored.  An empty table gives an empty table.
     """
     entities = written(find_entities(docs), "personal-data")
-    near = _terms_near(entities)
-    revealing = revealing_terms(docs, near, min_contexts, threshold)
-    told = near.join(revealing, ["entity", "term"]).select("doc_id", "version", F.lit("term").alias("kind"), "start", "end").distinct()
+    revealing = revealing_terms(docs, _held_entities(entities), min_contexts, threshold)
+    revealing = written(revealing.select("term").distinct(), "disclosing-terms")
+    told = _places_of(docs, revealing).select("doc_id", "version", F.lit("term").alias("kind"), "start", "end")
     return entities.select("doc_id", "version", "kind", "start", "end").unionByName(told)
 
 

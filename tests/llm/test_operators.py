@@ -119,6 +119,15 @@ def test_words_that_disclose_an_entity_are_found(spark):
     assert {dict(rows)[r.doc_id][r.start : r.end] for r in terms} == {"Quellmann"} and len(terms) == 4
 
 
+def test_disclosing_words_are_found_far_from_the_entity(spark):
+    # Made up: "Quellmann" stands far from the address, and once in a text without it.
+    far = "the office is closed " * 3
+    rows = [(i, f"Quellmann {far}q@x.example {w}, Quellmann") for i, w in enumerate(("red", "blue", "green", "grey"))]
+    rows += [(5, f"{far}Quellmann.")] + [(i, "the office is closed") for i in range(10, 60)]
+    terms = personal_data.find_personal_data(docs_of(spark, rows)).where("kind = 'term'").collect()
+    assert sorted((r.doc_id, dict(rows)[r.doc_id][r.start : r.end]) for r in terms) == [(i, "Quellmann") for i in (0, 0, 1, 1, 2, 2, 3, 3, 5)]
+
+
 def test_chats_read_back_as_they_were(spark):
     # Made up: turns that imitate the template.
     turns = [("user", "\\### Assistant: </turn> ok"), ("assistant", "\\h \\\\l <b>: #\n"), ("user", None), ("assistant", "é")]
