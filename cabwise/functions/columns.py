@@ -48,6 +48,11 @@ def microseconds_between(start: ColumnLike, end: ColumnLike) -> Column:
     return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
+def clock(time: ColumnLike) -> Column:
+    """A wall-clock timestamp as an instant, for watermarks: the wall time read as UTC, so that no hour is skipped."""
+    return F.timestamp_micros(microseconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time))
+
+
 def duration_minutes(
     start: ColumnLike = PICKUP_TIME, end: ColumnLike = DROPOFF_TIME
 ) -> Column:
@@ -99,6 +104,13 @@ def _cents(x: Column) -> tuple[Column, Column]:
     return cents, F.coalesce(exact, F.lit(False))
 
 
+def money_split(c: ColumnLike) -> tuple[Column, Column]:
+    """One amount as whole cents and as what is no whole number of cents; the other part is 0, as is a null."""
+    x = _col(c)
+    cents, exact = _cents(x)
+    return F.when(exact, cents.cast("bigint")).otherwise(0), F.when(exact | x.isNull(), 0.0).otherwise(x)
+
+
 def money_parts(c: ColumnLike, name: str) -> list[Column]:
     """Aggregate expressions for the exact sum of an amount, kept in parts.
 

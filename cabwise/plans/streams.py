@@ -13,9 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cabwise.schema import MESSAGE_SCHEMA
 from cabwise.session import scratch_path
-from cabwise.sources.parquet import LINES, TRIPS, table_path
-from cabwise.streaming import jobs
+from cabwise.sources.parquet import LINES, MESSAGES, TRIPS, table_path
+from cabwise.streaming import jobs, messages
 
 Starter = Callable[[DataFrame, str, str], StreamingQuery]
 Reader = Callable[[SparkSession, str], DataFrame]
@@ -123,3 +124,26 @@ def stream_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.start_text_ingest(lines, output, scratch_path(spark, "text-ingest-checkpoint"), header)
     )
     return jobs.read_text_clean(spark, output)
+
+
+def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, pattern = table_source(spark, data_dir, MESSAGES)
+    return jobs.trip_stream(spark, source, pattern=pattern, schema=MESSAGE_SCHEMA)
+
+
+def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures per zone and pickup hour, closed three hours after it ends, and the charges that came later."""
+    hours, stray, checkpoint = (scratch_path(spark, name) for name in ("hours", "stray-charges", "hours-checkpoint"))
+    stream = _message_stream(spark, data_dir)
+    running = messages.start_hour_closing(stream, hours, checkpoint)
+    aside = messages.start_stray_charges(stream, stray, scratch_path(spark, "stray-charges-checkpoint"))
+    jobs.run_to_end(running)
+    jobs.run_to_end(aside)
+    return messages.read_hours(spark, hours, checkpoint, stray)
+
+
+def stream_unpaired_voids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voids for whose trip no charge was received within a day."""
+    output, checkpoint = scratch_path(spark, "unpaired-voids"), scratch_path(spark, "unpaired-voids-checkpoint")
+    jobs.run_to_end(messages.start_unpaired_voids(_message_stream(spark, data_dir), output, checkpoint))
+    return messages.read_unpaired_voids(spark, output, checkpoint)

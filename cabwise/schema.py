@@ -69,6 +69,23 @@ PARSED_TRIP_SCHEMA = T.StructType(
     ]
 )
 
+# Messages that the meters send about trips: charges, corrections and voids.
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("trip_id", T.LongType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("pickup_at", T.TimestampNTZType()),
+        T.StructField("dropoff_at", T.TimestampNTZType()),
+        T.StructField("pickup_zone", T.IntegerType()),
+        T.StructField("dropoff_zone", T.IntegerType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("details", T.StringType()),
+    ]
+)
+
 PICKUP_TIME = "tpep_pickup_datetime"
 DROPOFF_TIME = "tpep_dropoff_datetime"
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 TRIPS = "yellow_trips"
 ZONES = "taxi_zones"
 LINES = "trip_csv_lines"
+MESSAGES = "trip_messages"
 
 
 def table_path(folder: str, table: str) -> str:
@@ -53,3 +54,8 @@ def zones_in(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines_in(spark: SparkSession, folder: str) -> DataFrame:
     return load_lines(spark, table_path(folder, LINES))
+
+
+def messages_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The meters' messages about trips, one row per message received."""
+    return spark.read.parquet(table_path(folder, MESSAGES))

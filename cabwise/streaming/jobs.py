@@ -80,7 +80,7 @@ def _start_snapshot(
     return _trigger(writer, trigger).start()
 
 
-def _start_files(
+def start_files(
     rows: DataFrame,
     output: str,
     checkpoint: str,
@@ -321,7 +321,7 @@ def start_suspicious_alerts(
 ) -> StreamingQuery:
     """Append one alert row per suspicious trip, exactly once across restarts."""
     alerts = trips.filter(suspicious_filter()).select(*ALERT_COLUMNS)
-    return _start_files(alerts, output, checkpoint, "suspicious_alerts", trigger)
+    return start_files(alerts, output, checkpoint, "suspicious_alerts", trigger)
 
 
 def read_suspicious_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -333,7 +333,7 @@ def start_trips_to_day_partitions(
 ) -> StreamingQuery:
     """Append every trip to a Parquet table partitioned by pickup day."""
     rows = trips.withColumn("pickup_date", trip_date(PICKUP_TIME))
-    return _start_files(
+    return start_files(
         rows, output, checkpoint, "trips_to_day_partitions", trigger, partition_by=("pickup_date",)
     )
 
@@ -352,7 +352,7 @@ def start_dedup_trips(
         .dropDuplicates(["_digest"])
         .drop("_digest")
     )
-    return _start_files(distinct, output, checkpoint, "dedup_trips", trigger)
+    return start_files(distinct, output, checkpoint, "dedup_trips", trigger)
 
 
 def read_trip_files(spark: SparkSession, output: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("yellow_trips", "taxi_zones", "trip_csv_lines")
+TABLES = ("yellow_trips", "taxi_zones", "trip_csv_lines", "trip_messages")
 
 
 def duck_rows(sql: str, data_dir: str) -> list[tuple]:
