@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabwise.functions.columns import hour_start, microseconds_between
+from cabwise.operators.zones import zone_sessions
 from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, require_columns
 
 _HOUR_US = 3_600_000_000
@@ -184,3 +185,50 @@ def wait_for_next_pickup(trips: DataFrame) -> DataFrame:
             (F.percentile("wait", F.lit(0.5), F.col("dropoffs")) / F.lit(_MINUTE_US)).alias("median_wait"),
         )
     )
+
+
+DROPOFFS_INTO_BURSTS_SQL = """
+WITH p AS (
+  SELECT PULocationID AS zone_id, tpep_pickup_datetime AS t, COUNT(*) AS n FROM yellow_trips GROUP BY 1, 2),
+f AS (
+  SELECT *, COALESCE(t - LAG(t) OVER w >= INTERVAL 30 MINUTE, TRUE) AS starts FROM p WINDOW w AS (PARTITION BY zone_id ORDER BY t)),
+s AS (SELECT *, SUM(starts::INT) OVER (PARTITION BY zone_id ORDER BY t) AS burst FROM f),
+b AS (SELECT zone_id, MIN(t) AS burst_start, MAX(t) AS burst_end, CAST(SUM(n) AS BIGINT) AS pickup_count FROM s GROUP BY zone_id, burst)
+SELECT b.*, COUNT(d.DOLocationID) AS dropoff_count
+FROM b LEFT JOIN yellow_trips d ON d.DOLocationID = b.zone_id AND d.tpep_dropoff_datetime BETWEEN b.burst_start AND b.burst_end
+GROUP BY ALL
+"""
+
+
+def dropoffs_into_bursts(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """For each burst of pickups in a zone, the drop-offs in that zone while it lasted.
+
+    A burst is a longest run of pickups less than ``gap_minutes`` apart; it lasts
+    from its first pickup to its last, both included.  Output: zone_id,
+    burst_start, burst_end, pickup_count, dropoff_count.
+
+    Drop-offs are counted per zone and instant, then meet the bursts by zone and
+    clock hour: a burst of days has one row for each of its hours, so a zone
+    with a third of all trips is joined by many tasks, and no task compares
+    more than an hour's instants with the bursts of that hour.
+    """
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    bursts = zone_sessions(trips, gap_minutes).select(
+        "zone_id", F.col("session_start").alias("burst_start"), (F.col("session_end") - gap).alias("burst_end"), F.col("trip_count").alias("pickup_count")
+    )
+    hours = F.sequence(hour_start("burst_start"), hour_start("burst_end"), F.expr("INTERVAL 1 HOUR"))
+    in_hours = bursts.withColumn("hour", F.explode(hours)).alias("b")
+    arrivals = (
+        trips.groupBy(F.col("DOLocationID").alias("zone_id"), F.col(DROPOFF_TIME).alias("at"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("hour", hour_start("at"))
+        .alias("d")
+    )
+    meanwhile = (
+        (F.col("b.zone_id") == F.col("d.zone_id")) & (F.col("b.hour") == F.col("d.hour")) & F.col("at").between(F.col("burst_start"), F.col("burst_end"))
+    )
+    return (
+        in_hours.join(arrivals, meanwhile, "left")
+        .groupBy("b.zone_id", "burst_start", "burst_end", "pickup_count")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("dropoff_count"))
+    )

@@ -10,6 +10,8 @@ so lineage stays short and a lost executor costs one job, not the whole run.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,3 +179,56 @@ def zone_hop_distance(trips: DataFrame, source: int = 132, max_hops: int | None
         reached = reached.unionByName(step).checkpoint()
         frontier = step
     return reached.orderBy("hops", "zone_id")
+
+
+def _group_zones(flows: pd.DataFrame, least_gain: float) -> pd.DataFrame:
+    """Group the zones of a table of flows (src, dst, weight) by the best single change at a time."""
+    zones, ends = np.unique(flows[["src", "dst"]].to_numpy(), return_inverse=True)
+    ends, n = ends.reshape(-1, 2), len(zones)
+    between = np.zeros((n, n))
+    np.add.at(between, (ends[:, 0], ends[:, 1]), flows["weight"].to_numpy() / flows["weight"].sum())
+    between += between.T
+    size = between.sum(axis=1)
+    np.fill_diagonal(between, 0)
+    group = np.arange(n)
+    while True:
+        is_in = (group[:, None] == np.arange(n)).astype(float)  # Some groups are empty: a zone may move to one of its own.
+        links, sizes = between @ is_in, size @ is_in
+        own = links[np.arange(n), group]
+        move = links - own[:, None] - size[:, None] * (sizes - sizes[group][:, None] + size[:, None]) / 2
+        move[np.arange(n), group] = 0
+        join = np.triu(is_in.T @ links - sizes[:, None] * sizes / 2, 1)
+        if max(move.max(), join.max()) <= least_gain:
+            break
+        if move.max() >= join.max():
+            zone, target = np.unravel_index(move.argmax(), move.shape)
+            group[zone] = target
+        else:
+            stays, goes = np.unravel_index(join.argmax(), join.shape)
+            group[group == goes] = stays
+    named = pd.DataFrame({"zone_id": zones, "community": group})
+    named["community"] = named.groupby("community")["zone_id"].transform("min")
+    return named.astype("int32")
+
+
+#: More zones than this do not fit the matrix that :func:`zone_communities` works on.
+MOST_ZONES = 5_000
+
+
+def zone_communities(trips: DataFrame, least_gain: float = 1e-10) -> DataFrame:
+    """(zone_id, community): zones grouped so that people mostly travel within a group.
+
+    Quality is modularity: the share of trips that stay within their group, less
+    the share expected if trips started and ended independently.  Every zone
+    begins as its own group.  The best change is made, which moves one zone or
+    joins two groups, until none gains ``least_gain``.  The same trips always
+    give the same groups.  A community is named by its least zone.
+
+    The trips are counted per pair of zones by all tasks.  Only those counts, at
+    most the square of the number of zones however many trips there are, go to
+    the one task that groups them: each change depends on the one before.
+    """
+    flows = flow_edges(trips)
+    if flow_nodes(trips).count() > MOST_ZONES:
+        raise ValueError(f"more than {MOST_ZONES} zones")
+    return flows.groupBy().applyInPandas(lambda counts: _group_zones(counts, least_gain), "zone_id int, community int")

@@ -15,6 +15,7 @@ from cabwise.functions.columns import (
     duration_minutes,
     exact_mean,
     exact_sum,
+    microseconds_between,
     money_total,
     pickup_hour,
     ranked,
@@ -247,7 +248,7 @@ def session_pieces(trips: DataFrame, gap_minutes: int = 30, time_col: str = PICK
     require_columns(trips, "PULocationID", time_col)
     gap_us = gap_minutes * 60_000_000
     ts = F.col(time_col)
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    micros = microseconds_between(F.lit(_EPOCH).cast("timestamp_ntz"), ts)
     return (
         trips.filter(ts.isNotNull())
         .groupBy(F.col("PULocationID").alias("zone_id"), F.floor(micros / F.lit(gap_us)).alias("bucket"))
@@ -267,7 +268,7 @@ def stitch_sessions(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
     previous_last = F.lag("last").over(in_zone)
     starts = (
         previous_last.isNull()
-        | (F.timestamp_diff("MICROSECOND", previous_last, F.col("first")) >= F.lit(gap_us))
+        | (microseconds_between(previous_last, "first") >= F.lit(gap_us))
     ).cast("int")
     numbered = pieces.withColumn("_starts", starts).withColumn(
         "_session",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.operators import daily, fares, fleet, fraud, graph, layout, lookup, models, quality, tips, zones
+from cabwise.operators import daily, fares, fleet, fraud, graph, layout, lookup, models, quality, routes, tips, zones
 from cabwise.plans import sql as sql_views
 from cabwise.session import scratch_path
 from cabwise.sources import csv as csv_io
@@ -439,3 +439,33 @@ def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median minutes from a drop-off to the next pickup in its zone."""
     return fleet.wait_for_next_pickup(trips_in(spark, data_dir))
+
+
+def dropoffs_into_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of pickups per zone with the drop-offs there meanwhile."""
+    return fleet.dropoffs_into_bursts(trips_in(spark, data_dir))
+
+
+# -- routes and areas --------------------------------------------------------
+
+
+def routes_used_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and different routes in the week up to each day, from stored daily summaries."""
+    summaries = scratch_path(spark, "route-summaries")
+    routes.write_route_summaries(trips_in(spark, data_dir), summaries)
+    return routes.routes_used_in_period(spark, summaries)
+
+
+def fastest_zone_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least typical travel time between any two zones."""
+    return routes.fastest_zone_routes(trips_in(spark, data_dir))
+
+
+def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones grouped into areas that people mostly travel within."""
+    return graph.zone_communities(trips_in(spark, data_dir))
+
+
+def trips_clustered_by_zone_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips as stored for lookups by pickup zone or by pickup time."""
+    return day_layout.trips_clustered_by_zone_and_time(trips_in(spark, data_dir), scratch_path(spark, "trips-by-zone-and-time"))

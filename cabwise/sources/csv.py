@@ -55,9 +55,13 @@ def load_zones_csv(spark: SparkSession, path: str, infer: bool = False) -> DataF
     return reader.schema(ZONE_SCHEMA).csv(path)
 
 
-def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as headered CSV part files; ``overwrite`` replaces the folder."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
+def export_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 1_000_000) -> None:
+    """Write a table as headered CSV part files; ``overwrite`` replaces the folder.
+
+    A part file holds at most ``rows_per_file`` rows, as one task reads it back.
+    """
+    writer = df.write.mode(mode).options(**_CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file)
+    writer.option("emptyValue", '""').csv(path)
 
 
 def read_csv(
@@ -106,11 +110,11 @@ SELECT 'csv' AS format, COUNT(*) AS row_count FROM yellow_trips
 def format_row_counts(spark: SparkSession, parquet_path: str, csv_path: str) -> DataFrame:
     """Row counts of a Parquet table and of its headered CSV copy, one row each.
 
-    Header lines are not counted.  Neither count needs any column, so both
-    scans read the least they can.
+    Header lines are not counted, and a record whose string holds a line break
+    counts once.  Neither count needs any column.
     """
     parquet = spark.read.parquet(parquet_path).agg(F.count(F.lit(1)).alias("row_count"))
-    csv = spark.read.options(**_CSV_OPTIONS).csv(csv_path).agg(F.count(F.lit(1)).alias("row_count"))
+    csv = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").csv(csv_path).agg(F.count(F.lit(1)).alias("row_count"))
     return parquet.select(F.lit("parquet").alias("format"), "row_count").unionByName(
         csv.select(F.lit("csv").alias("format"), "row_count")
     )

@@ -1,11 +1,8 @@
 """Day-partitioned Parquet: one folder per pickup date, read back by pruning.
 
-Writing does not shuffle.  The file writer sorts each task's rows by
-``pickup_date`` so it keeps one file open at a time, and because trip files
-arrive roughly in pickup order each task touches only a day or two.  A busy
-day is therefore spread over many tasks instead of landing in one, which a
-``repartition("pickup_date")`` would force.  ``max_records_per_file`` caps
-file size.
+Writing gathers the rows of a day, so that a day has few files, and splits a
+busy day over several tasks, which a ``repartition("pickup_date")`` would not.
+``max_records_per_file`` caps file size.
 
 Reading filters on the partition column, which Spark resolves against the
 folder names before any file is opened (``PartitionFilters`` in the plan).
@@ -14,9 +11,10 @@ folder names before any file is opened (``PartitionFilters`` in the plan).
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.columns import trip_date
@@ -62,13 +60,16 @@ def merge_by_day(trips: DataFrame, path: str, time_col: str = PICKUP_TIME) -> No
 
     Records that the table has already are not added again, and a rewritten day
     holds each record once, so a merge can be repeated.  A day is replaced when
-    its new files are complete.
+    its new files are complete.  Records without a pickup time are one more day.
     """
     added = with_pickup_date(trips, time_col)
     days = [row[0] for row in added.select(PARTITION_COLUMN).distinct().collect()]
     if not days:
         return
-    stored = trips.sparkSession.read.schema(added.schema).parquet(path).filter(F.col(PARTITION_COLUMN).isin(days))
+    touched = F.col(PARTITION_COLUMN).isin([day for day in days if day is not None])
+    if None in days:
+        touched = touched | F.col(PARTITION_COLUMN).isNull()
+    stored = trips.sparkSession.read.schema(added.schema).parquet(path).filter(touched)
     merged = stored.unionByName(added).dropDuplicates().hint("rebalance", PARTITION_COLUMN)
     writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(PARTITION_COLUMN).parquet(path)
@@ -115,3 +116,40 @@ def partition_trips_by_day(
     """Rewrite the trips by pickup day at ``path``, then count the requested days."""
     write_by_day(trips, path, time_col=time_col)
     return count_days_partitioned(trips.sparkSession, path, dates)
+
+
+def _bucket(value: str, limits: Sequence) -> Column:
+    """How many of the rising ``limits`` a value has reached."""
+    return sum((F.coalesce(F.col(value) >= F.lit(limit), F.lit(False)).cast("int") for limit in limits), F.lit(0))
+
+
+def write_by_zone_and_time(trips: DataFrame, path: str, rows_per_file: int = 5_000_000, least_files: int = 64) -> None:
+    """Write the trips so that a lookup by pickup zone alone, or by pickup time alone, opens few files.
+
+    Zones and times are cut into 16 ranges with about as many trips each.  The
+    bits of both range numbers are interleaved, and files follow that order:
+    each holds a small range of zones within a small range of times.  Parquet
+    keeps the range of every column per file and row group, which readers use
+    to skip those that a filter cannot match.
+    """
+    bits = 4
+    shares = [i / 2**bits for i in range(1, 2**bits)]
+    limits = trips.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("PULocationID", shares).alias("zones"),
+        F.percentile_approx(PICKUP_TIME, shares).alias("times"),
+    ).first()
+    zone, time = _bucket("PULocationID", limits["zones"] or []), _bucket(PICKUP_TIME, limits["times"] or [])
+    bit = lambda number, place: F.shiftright(number, place).bitwiseAND(F.lit(1))
+    cell = sum((F.shiftleft(bit(zone, i), 2 * i + 1) + F.shiftleft(bit(time, i), 2 * i) for i in range(bits)), F.lit(0))
+    files = max(least_files, math.ceil(limits["rows"] / rows_per_file))
+    order = ["_cell", "PULocationID", PICKUP_TIME]
+    placed = trips.withColumn("_cell", cell).repartitionByRange(files, *order).sortWithinPartitions(*order)
+    placed.drop("_cell").write.mode("overwrite").parquet(path)
+
+
+def trips_clustered_by_zone_and_time(trips: DataFrame, path: str) -> DataFrame:
+    """Store the trips by :func:`write_by_zone_and_time`; return them with ``stored_file``, the name of their file."""
+    write_by_zone_and_time(trips, path)
+    stored = trips.sparkSession.read.schema(trips.schema).parquet(path)
+    return stored.select(*trips.columns, F.col("_metadata.file_name").alias("stored_file"))
