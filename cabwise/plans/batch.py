@@ -17,8 +17,9 @@ from cabwise.session import scratch_path
 from cabwise.sources import csv as csv_io
 from cabwise.sources import deliveries
 from cabwise.sources import layout as day_layout
+from cabwise.sources import messages as trip_messages
 from cabwise.sources import text as trip_text
-from cabwise.sources.parquet import TRIPS, lines_in, table_path, trips_in, zones_in
+from cabwise.sources.parquet import TRIPS, lines_in, messages_in, table_path, trips_in, zones_in
 
 # -- ingest and table access -------------------------------------------------
 
@@ -469,3 +470,14 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_clustered_by_zone_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips as stored for lookups by pickup zone or by pickup time."""
     return day_layout.trips_clustered_by_zone_and_time(trips_in(spark, data_dir), scratch_path(spark, "trips-by-zone-and-time"))
+
+
+# -- messages of the meters --------------------------------------------------
+
+
+def trip_events_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charges in the JSON details of the meters' messages, one row per message and charge."""
+    stored, _ = trip_messages.store_details(
+        messages_in(spark, data_dir), scratch_path(spark, "message-details"), scratch_path(spark, "unreadable-details")
+    )
+    return trip_messages.trip_charges(stored)
