@@ -22,50 +22,78 @@ class GraphSettings:
 
     Each vector has up to ``degree`` neighbours.  A search keeps the ``beam``
     best vectors seen, and a neighbour is dropped if another one is closer to
-    it by the factor ``slack``.  ``shard_rows`` vectors, about, must fit in one
-    task.  Every query visits every shard, so large corpora want large shards.
+    it by the factor ``slack``.  Vectors within ``near`` of a point of the graph,
+    relative to the longest vector, hang on that point instead of being points
+    themselves; otherwise a large group of near copies would fill the beam.
+    ``shard_rows`` vectors, about, must fit in one task.  Every query visits
+    every shard, so large corpora want large shards.
     """
 
     degree: int = 32
     beam: int = 96
     slack: float = 1.2
+    near: float = 0.1
     shard_rows: int = 16_384
 
 
 class _Graph:
     """A directed graph over unit vectors in which searches walk towards a query.
 
-    Number ``len(points)`` stands for no neighbour.  The first points are where
-    every search starts, so a shard of at most ``beam`` vectors is searched whole.
+    Number ``len(points)`` stands for no neighbour.  ``host`` is the point of the
+    graph that each vector hangs on, often itself.  Every search starts from the
+    first ``beam`` points, so a small shard is searched whole.
     """
 
     def __init__(self, points: np.ndarray, settings: GraphSettings):
         self.points, self.settings, self.none = points, settings, len(points)
         self.links = np.full((len(points) + 1, settings.degree), self.none, np.int32)
-        done = 0
+        self.host, self.starts = np.arange(len(points)), np.empty(0, int)
+        done, size = 0, settings.degree
         while done < len(points):
-            added = np.arange(done, min(len(points), max(2 * done, settings.degree), done + 1024))
-            near = self.search(points[added], done) if done else np.tile(added, (len(added), 1))
+            block = np.arange(done, min(len(points), done + size))
+            found = self.search(points[block])
+            self._find_hosts(block, found[:, 0])
+            added = block[self.host[block] == block]
+            near = found[added - done] if done else np.tile(added, (len(added), 1))
             near[near == added[:, None]] = self.none
             self.links[added] = self._diverse(added, near)
             self._link_back(added)
-            done = int(added[-1]) + 1
-
-    def search(self, queries: np.ndarray, size: int | None = None) -> np.ndarray:
-        """The numbers of the ``beam`` nearest points found per query, nearest first, among the first ``size``."""
-        return np.concatenate([self._search(queries[i : i + 256], size or self.none) for i in range(0, len(queries), 256)])
-
-    def _search(self, queries: np.ndarray, size: int) -> np.ndarray:
+            self.starts = np.concatenate([self.starts, added])[: settings.beam]
+            done, size = int(block[-1]) + 1, min(2 * size, 1024)
+        self._by_host = np.argsort(self.host, kind="stable")
+        self._counts = np.bincount(self.host, minlength=len(points))
+        self._first = np.cumsum(self._counts) - self._counts
+
+    def hanging_on(self, hosts: np.ndarray) -> np.ndarray:
+        """All vectors that hang on these points of the graph, themselves included."""
+        counts = self._counts[hosts]
+        return self._by_host[np.arange(counts.sum()) + np.repeat(self._first[hosts] - np.cumsum(counts) + counts, counts)]
+
+    def _find_hosts(self, block: np.ndarray, nearest: np.ndarray) -> None:
+        """Hang each new vector on its nearest point, or on an earlier vector of the block, if that is close."""
+        apart, new = self.settings.near**2 / 2, self.points[block]
+        alike = np.tril(1 - new @ new.T <= apart, -1)
+        host = np.where(alike.any(axis=1), block[alike.argmax(axis=1)], block)
+        known = np.minimum(nearest, self.none - 1)
+        is_close = (nearest != self.none) & (1 - np.einsum("ij,ij->i", new, self.points[known]) <= apart)
+        self.host[block] = np.where(is_close, known, host)
+        while (self.host[self.host[block]] != self.host[block]).any():
+            self.host[block] = self.host[self.host[block]]
+
+    def search(self, queries: np.ndarray) -> np.ndarray:
+        """The numbers of the ``beam`` nearest points of the graph found per query, nearest first."""
+        return np.concatenate([self._search(queries[i : i + 256]) for i in range(0, len(queries), 256)])
+
+    def _search(self, queries: np.ndarray) -> np.ndarray:
         beam = self.settings.beam
         found = np.full((len(queries), beam + 1), self.none, np.int32)
-        score = np.full((len(queries), beam + 1), -np.inf, np.float32)
-        starts = min(size, beam)
-        first = queries @ self.points[:starts].T
+        score = np.full((len(queries), beam + 1), -np.inf)
+        first, starts = queries @ self.points[self.starts].T, len(self.starts)
         order = np.argsort(-first, axis=1)
-        found[:, :starts], score[:, :starts] = order, np.take_along_axis(first, order, 1)
+        found[:, :starts], score[:, :starts] = self.starts[order], np.take_along_axis(first, order, 1)
         fresh = found != self.none
         seen = np.zeros((len(queries), self.none + 1), np.int16)
-        seen[:, :starts] = seen[:, self.none] = -1
+        seen[:, self.starts] = seen[:, [self.none]] = -1
         active = np.arange(len(queries))
         while len(active):
             # Walk on from the four best points of each query that were not left yet.
@@ -78,7 +106,7 @@ class _Graph:
             seen[active[row], point] = column + 1
             once = seen[active[row], point] == column + 1
             row, column, point = row[once], column[once], point[once]
-            new = np.full(near.shape, -np.inf, np.float32)
+            new = np.full(near.shape, -np.inf)
             new[row, column] = np.einsum("ij,ij->i", self.points[point], queries[active[row]])
             scores = np.hstack([score[active, :beam], new])
             best = np.argpartition(-scores, beam - 1, axis=1)[:, :beam]
@@ -150,23 +178,26 @@ def _search_shard(settings: GraphSettings, k: int):
                 # With one more entry all vectors have length 1, and the nearest point has the largest inner product.
                 scaled = vectors / np.linalg.norm(vectors, axis=1).max()
                 rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
-                graph = _Graph(np.column_stack([scaled, rest]).astype(np.float32), settings)
+                graph = _Graph(np.column_stack([scaled, rest]), settings)
             queries = batch.filter(pa.array(is_query))
             wanted = matrix(queries.column("vector")).astype(float)
             unit = wanted / np.linalg.norm(wanted, axis=1, keepdims=True)
-            found = graph.search(np.column_stack([unit, np.zeros(len(unit))]).astype(np.float32))
-            for low in range(0, len(found), 1024):
-                near, query = found[low : low + 1024], wanted[low : low + 1024]
-                score = (vectors[np.minimum(near, len(vectors) - 1)] * query[:, None, :]).sum(axis=2)
-                score[near == len(vectors)] = -np.inf
-                order = np.argsort(-score, axis=1, kind="stable")[:, : k + 1]
-                near, score = np.take_along_axis(near, order, 1), np.take_along_axis(score, order, 1)
-                row, place = np.nonzero(score > -np.inf)
-                told = queries.take(pa.array(row + low))
-                yield pa.RecordBatch.from_arrays(
-                    [told.column("query_id"), told.column("a"), copies.take(pa.array(near[row, place])), pa.array(score[row, place])],
-                    names=["query_id", "query", "ids", "score"],
-                )
+            found = graph.search(np.column_stack([unit, np.zeros(len(unit))]))
+            rows, near, scores = [], [], []
+            for row, (hosts, query) in enumerate(zip(found, wanted)):
+                numbers = graph.hanging_on(hosts[hosts != graph.none])
+                score = (vectors[numbers] * query).sum(axis=1)
+                if len(score) > k:  # Ties with the last one stay, as their ids decide.
+                    best = score >= np.partition(score, -k - 1)[-k - 1]
+                    numbers, score = numbers[best], score[best]
+                rows.append(np.full(len(score), row))
+                near.append(numbers)
+                scores.append(score)
+            told = queries.take(pa.array(np.concatenate(rows)))
+            yield pa.RecordBatch.from_arrays(
+                [told.column("query_id"), told.column("a"), copies.take(pa.array(np.concatenate(near))), pa.array(np.concatenate(scores))],
+                names=["query_id", "query", "ids", "score"],
+            )
 
     return search
 
