@@ -472,6 +472,13 @@ def trips_clustered_by_zone_and_time(spark: SparkSession, data_dir: str) -> Data
     return day_layout.trips_clustered_by_zone_and_time(trips_in(spark, data_dir), scratch_path(spark, "trips-by-zone-and-time"))
 
 
+def zone_tables_joined_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and drop-offs per zone from two stored tables that join without a shuffle."""
+    path = scratch_path(spark, "zone-tables")
+    run = path.rsplit("-", 1)[-1]
+    return day_layout.zone_tables_joined_in_place(trips_in(spark, data_dir), path, (f"pickup_hours_{run}", f"dropoff_hours_{run}"))
+
+
 # -- messages of the meters --------------------------------------------------
 
 

@@ -17,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.functions.columns import trip_date
+from cabwise.functions.columns import exact_sum, hour_start, trip_date
 from cabwise.operators.daily import DEFAULT_DAYS, requested_days
-from cabwise.schema import PICKUP_TIME, require_columns
+from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, require_columns
 
 PARTITION_COLUMN = "pickup_date"
 
@@ -153,3 +153,45 @@ def trips_clustered_by_zone_and_time(trips: DataFrame, path: str) -> DataFrame:
     write_by_zone_and_time(trips, path)
     stored = trips.sparkSession.read.schema(trips.schema).parquet(path)
     return stored.select(*trips.columns, F.col("_metadata.file_name").alias("stored_file"))
+
+
+def save_bucketed(rows: DataFrame, table: str, path: str, by: str, buckets: int = 64) -> DataFrame:
+    """Store ``rows`` at ``path`` as the catalog table ``table``, dealt into buckets by the column ``by``.
+
+    Tables with equal buckets join on that column, and group by it, without a shuffle.
+    """
+    rows.repartition(buckets, by).write.mode("overwrite").option("path", path).bucketBy(buckets, by).sortBy(by).saveAsTable(table)
+    return rows.sparkSession.table(table)
+
+
+ZONE_TABLES_JOINED_IN_PLACE_SQL = """
+WITH p AS (SELECT PULocationID AS zone_id, COUNT(*) AS n, SUM(total_amount) AS revenue FROM yellow_trips GROUP BY 1),
+d AS (SELECT DOLocationID AS zone_id, COUNT(*) AS n, SUM(total_amount) AS revenue FROM yellow_trips GROUP BY 1)
+SELECT COALESCE(p.zone_id, d.zone_id) AS zone_id, COALESCE(p.n, 0) AS pickup_count, COALESCE(d.n, 0) AS dropoff_count,
+       COALESCE(p.revenue, 0) AS pickup_revenue, COALESCE(d.revenue, 0) AS dropoff_revenue
+FROM p FULL JOIN d ON p.zone_id = d.zone_id
+"""
+
+
+def join_zone_tables(pickups: DataFrame, dropoffs: DataFrame) -> DataFrame:
+    """Pickups and drop-offs with their revenue per zone, from hourly figures stored by :func:`save_bucketed`.
+
+    Both tables are (zone_id, hour_start, trip_count, revenue).  Stored alike,
+    they are summed up and joined where they lie.
+    """
+    by_zone = lambda table, kind: table.groupBy("zone_id").agg(
+        F.sum("trip_count").alias(f"{kind}_count"), exact_sum("revenue").alias(f"{kind}_revenue")
+    )
+    joined = by_zone(pickups, "pickup").hint("merge").join(by_zone(dropoffs, "dropoff"), "zone_id", "full")
+    names = ("pickup_count", "dropoff_count", "pickup_revenue", "dropoff_revenue")
+    return joined.select("zone_id", *[F.coalesce(name, F.lit(0)).alias(name) for name in names])
+
+
+def zone_tables_joined_in_place(trips: DataFrame, path: str, names: Sequence[str]) -> DataFrame:
+    """Store hourly figures per pickup zone and per drop-off zone under two table ``names``, then join them in place."""
+    stored = []
+    for name, zone, time in zip(names, ("PULocationID", "DOLocationID"), (PICKUP_TIME, DROPOFF_TIME)):
+        hours = trips.groupBy(F.col(zone).alias("zone_id"), hour_start(time).alias("hour_start"))
+        figures = hours.agg(F.count(F.lit(1)).alias("trip_count"), exact_sum("total_amount").alias("revenue"))
+        stored.append(save_bucketed(figures, name, f"{path}/{name}", "zone_id", buckets=8))
+    return join_zone_tables(*stored)

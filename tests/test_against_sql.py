@@ -115,6 +115,7 @@ CASES = {
     "trips_under_way_by_hour": (batch.trips_under_way_by_hour, fleet.TRIPS_UNDER_WAY_BY_HOUR_SQL, False),
     "zone_cab_balance": (batch.zone_cab_balance, fleet.ZONE_CAB_BALANCE_SQL, False),
     "wait_for_next_pickup": (batch.wait_for_next_pickup, fleet.WAIT_FOR_NEXT_PICKUP_SQL, False),
+    "zone_tables_joined_in_place": (batch.zone_tables_joined_in_place, day_layout.ZONE_TABLES_JOINED_IN_PLACE_SQL, False),
     "dropoffs_into_bursts": (batch.dropoffs_into_bursts, fleet.DROPOFFS_INTO_BURSTS_SQL, False),
     "zone_sessions": (batch.zone_sessions, zones.ZONE_SESSIONS_SQL, True),
 }

@@ -111,3 +111,8 @@ def test_merging_keeps_stored_records_without_a_pickup_time(spark, tmp_path):
     day_layout.write_by_day(undated(1, 2).union(rows(3)), path)
     day_layout.merge_by_day(undated(4).union(rows(5)), path)
     assert sorted(r.PULocationID for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_tables_in_equal_buckets_join_without_a_shuffle(spark, sf_small):
+    plan = batch.zone_tables_joined_in_place(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan

@@ -38,3 +38,21 @@ def test_snapshot_reads_only_the_newest_batch(spark, tmp_path):
     _write_batches(spark, path, [[(1, 5), (2, 7)], [(1, 6)]])
     got = sorted((r.zone_id, r.trip_count) for r in sinks.read_snapshot(spark, path, SCHEMA).collect())
     assert got == [(1, 6)]
+
+
+def test_folded_batches_are_not_read_again(spark, tmp_path):
+    path, keys = str(tmp_path / "changelog"), ["zone_id"]
+    current = lambda: sinks.read_changelog(spark, path, SCHEMA, keys)
+    counts = lambda: {r.zone_id: r.trip_count for r in current().collect()}
+    batches = [[(1, 5), (2, 7), (None, 1)], [(1, 6)], [(3, 1)], [(1, 9), (None, 4)]]
+    _write_batches(spark, path, batches[:1])
+    sinks.fold_changelog(spark, path, SCHEMA, keys)  # The only batch may be written again.
+    _write_batches(spark, path, batches)
+    for _ in range(2):
+        sinks.fold_changelog(spark, path, SCHEMA, keys)
+        assert counts() == {1: 9, 2: 7, None: 4, 3: 1}
+        # Made up: would change the result if it were read again.
+        sinks.batch_writer(path)(spark.createDataFrame([(77, 1)], SCHEMA), 0)
+    sinks.batch_writer(path)(spark.createDataFrame([(2, 8)], SCHEMA), 4)
+    sinks.fold_changelog(spark, path, SCHEMA, keys)
+    assert counts() == {1: 9, 2: 8, None: 4, 3: 1}
