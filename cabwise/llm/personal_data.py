@@ -101,14 +101,16 @@ def _held_entities(entities: DataFrame) -> DataFrame:
     return entities.groupBy("doc_id", "version", same_entity.alias("entity")).agg(F.min(F.xxhash64("before", "after")).alias("context"))
 
 
-def revealing_terms(docs: DataFrame, held: DataFrame, min_contexts: int, threshold: float) -> DataFrame:
+def revealing_terms(docs: DataFrame, held: DataFrame, min_contexts: int, threshold: float, certainty: float = 0.5) -> DataFrame:
     """(entity, term, disclosure): words that tell which entity stands in the same document.
 
     An entity e is worth -log p(e) bits, where p(e) is the share of documents
     with it.  A term t discloses log(p(e|t) / p(e)) of these: all, if t never
     occurs without e.  p(e|t) compares the distinct contexts of e in documents
     that hold t with all documents that hold t.  Copies of one context count
-    once, and fewer than ``min_contexts`` are no evidence.
+    once, and fewer than ``min_contexts`` are no evidence.  p(e|t) must also be
+    at least ``certainty``: the rarer e is, the more a vague hint discloses of
+    it, and in a very large corpus every entity is rare.
     """
     known = held.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.count_distinct("context").alias("contexts"))
     known = written(known.where(F.col("contexts") >= min_contexts).drop("contexts"), "repeated-entities")
@@ -130,6 +132,7 @@ def revealing_terms(docs: DataFrame, held: DataFrame, min_contexts: int, thresho
     return (
         pairs.join(spread, "term")
         .join(known, "entity")
+        .where(given >= certainty)
         .select("entity", "term", (1 + F.log(given) / worth).alias("disclosure"))
         .where(F.col("disclosure") >= threshold)
     )
@@ -140,20 +143,23 @@ def _places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     own = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
     holding = own.select("doc_id", "version", F.explode(_distinct_terms(F.col("text"))).alias("term")).join(terms, "term")
-    holding = written(holding.select("doc_id", "version").distinct(), "disclosing-documents")
+    holding = written(holding.groupBy("doc_id", "version").agg(F.collect_set("term").alias("terms")), "disclosing-documents")
     parts = F.arrays_zip(F.split("text", _TERM).alias("gap"), F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)).alias("word"))
-    so_far = Window.partitionBy("doc_id", "version").orderBy("at")
-    length = F.coalesce(F.length("word"), F.lit(0))
+    begin = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start: int, end: int>>").alias("found"))
+
+    def next_word(state: Column, part: Column) -> Column:
+        start = state["end"] + F.length(part["gap"])
+        end = start + F.coalesce(F.length(part["word"]), F.lit(0))
+        place = F.array(F.struct(start.alias("start"), end.alias("end")))
+        is_term = F.coalesce(F.array_contains("terms", F.lower(part["word"])), F.lit(False))
+        return F.struct(end.alias("end"), F.when(is_term, F.concat(state["found"], place)).otherwise(state["found"]).alias("found"))
+
     return (
         own.alias("o")
-        .join(holding.alias("h"), _same_document("o", "h"), "left_semi")
+        .join(holding.alias("h"), _same_document("o", "h"))
+        .select("o.doc_id", "o.version", F.aggregate(parts, begin, next_word, lambda state: state["found"]).alias("found"))
         .dropDuplicates(["doc_id", "version"])
-        .select("doc_id", "version", F.posexplode(parts).alias("at", "part"))
-        .select("doc_id", "version", "at", "part.*")
-        .withColumn("end", F.sum(F.length("gap") + length).over(so_far))
-        .withColumn("term", F.lower("word"))
-        .join(terms, "term", "left_semi")
-        .select("doc_id", "version", (F.col("end") - length).alias("start"), "end")
+        .select("doc_id", "version", F.inline("found"))
     )
 
 
