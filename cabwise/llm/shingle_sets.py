@@ -149,8 +149,11 @@ class LinkKeys:
                 chosen = np.array(list(combinations(range(size), a)))
                 keys.append(_mixed(scattered[chosen].sum(axis=1, dtype=np.uint64), 5))
         if self.most_members(size) > self.small and size > self.small:
-            for level, start, end in {self._level(size), self._level(self.most_members(size))}:
+            partner = size
+            while partner <= self.most_members(size):  # Once for every level that a larger partner may be in.
+                level, start, end = self._level(partner)
                 keys.append(self._segment_keys(shingles, scattered, level, *self._segments(end, start)))
+                partner = end
         return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
 
     def _segment_keys(self, shingles, scattered, level: int, n: int, spare: int) -> np.ndarray:
