@@ -13,9 +13,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabwise.functions.columns import exact_sum, record_fingerprint
-from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, require_columns
+from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_SCHEMA, require_columns
 
 TRIP_TABLE_PROFILE_SQL = """
 SELECT (SELECT COUNT(*) FROM yellow_trips) AS row_count,
@@ -31,6 +32,56 @@ def trip_table_profile(trips: DataFrame) -> DataFrame:
     )
 
 
+def _column_profile_sql(field: T.StructField, position: int) -> str:
+    numeric, time = isinstance(field.dataType, T.NumericType), isinstance(field.dataType, T.TimestampNTZType)
+    bounds = lambda wanted, kind: [f"CAST({f'{f}({field.name})' if wanted else 'NULL'} AS {kind})" for f in ("MIN", "MAX")]
+    return (
+        f"SELECT {position}, '{field.name}', '{field.dataType.simpleString()}', COUNT(*) - COUNT({field.name}), "
+        f"COUNT(DISTINCT {field.name}), {', '.join(bounds(numeric, 'DOUBLE') + bounds(time, 'TIMESTAMP'))} FROM yellow_trips"
+    )
+
+
+TRIP_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_column_profile_sql(field, i) for i, field in enumerate(TRIP_SCHEMA.fields, 1))
+
+
+def column_profile(table: DataFrame) -> DataFrame:
+    """One row per column of ``table``: its place, name, type, nulls, exact number of different values and range.
+
+    Every row becomes one value per column, and equal values of a column are
+    combined in each task before they are shuffled.  A column in which nearly
+    every value differs is spread over all tasks, as values are dealt by hash.
+    """
+    fields = table.schema.fields
+    of_type = lambda field, kind, target: F.col(f"`{field.name}`").cast(target) if isinstance(field.dataType, kind) else F.lit(None).cast(target)
+    values = [
+        F.struct(
+            F.lit(position).alias("position"),
+            # Adding 0 makes one value of 0.0 and -0.0.
+            (F.col(f"`{f.name}`") + 0.0 if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f"`{f.name}`")).cast("string").alias("value"),
+            of_type(f, T.NumericType, "double").alias("number"),
+            of_type(f, T.TimestampNTZType, "timestamp_ntz").alias("time"),
+        )
+        for position, f in enumerate(fields, 1)
+    ]
+    each = table.select(F.inline(F.array(*values))).groupBy("position", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.first("number").alias("number"), F.first("time").alias("time")
+    )
+    found = each.groupBy("position").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
+    named = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type")) for i, f in enumerate(fields, 1)]
+    columns = table.sparkSession.range(1).select(F.inline(F.array(*named)))
+    counted = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return columns.join(found, "position", "left").select(
+        "position", "column_name", "data_type", counted("null_count"), counted("distinct_count"), "min_number", "max_number", "first_time", "last_time"
+    )
+
+
 DEDUPE_TRIPS_SQL = """
 SELECT DISTINCT * FROM yellow_trips
 """

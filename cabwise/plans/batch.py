@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.operators import daily, fares, fleet, fraud, graph, layout, lookup, models, quality, routes, tips, zones
+from cabwise.operators import daily, fares, fleet, fraud, graph, layout, lookup, models, open_data, quality, routes, tips, zones
 from cabwise.plans import sql as sql_views
 from cabwise.session import scratch_path
 from cabwise.sources import csv as csv_io
@@ -488,3 +488,21 @@ def trip_events_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
         messages_in(spark, data_dir), scratch_path(spark, "message-details"), scratch_path(spark, "unreadable-details")
     )
     return trip_messages.trip_charges(stored)
+
+
+def load_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest state of every trip after all days of messages are loaded."""
+    return trip_messages.load_trip_messages(messages_in(spark, data_dir), scratch_path(spark, "trip-messages"))
+
+
+# -- describing and publishing -----------------------------------------------
+
+
+def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, nulls, distinct values and range of every trip column."""
+    return quality.column_profile(trips_in(spark, data_dir))
+
+
+def publish_open_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip counts and means for publication, none over fewer than five trips."""
+    return open_data.publish_open_trip_counts(trips_in(spark, data_dir), zones_in(spark, data_dir), scratch_path(spark, "open-trip-counts"))

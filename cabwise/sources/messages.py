@@ -1,8 +1,8 @@
-"""The JSON details of the meters' messages, kept whole and read as charges."""
+"""The meters' messages as tables: the latest state of every trip, and the charges in their JSON details."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TRIP_EVENTS_FROM_JSON_SQL = r"""
@@ -28,6 +28,14 @@ FROM v WHERE record_id NOT IN (SELECT record_id FROM v WHERE charge_name IS NULL
 GROUP BY record_id, charge_name
 """
 
+LOAD_TRIP_MESSAGES_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY trip_id, version ORDER BY received_at, record_id) AS nth FROM trip_messages),
+c AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY trip_id ORDER BY version DESC) AS back, COUNT(*) OVER (PARTITION BY trip_id) AS n FROM r WHERE nth = 1),
+d AS (SELECT trip_id, LIST(record_id ORDER BY record_id) AS dropped FROM r WHERE nth > 1 GROUP BY trip_id)
+SELECT c.trip_id, version, kind, pickup_at, pickup_zone, total_amount, n AS message_count, COALESCE(dropped, []) AS dropped_record_ids
+FROM c LEFT JOIN d ON c.trip_id = d.trip_id WHERE back = 1
+"""
+
 _PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
@@ -102,3 +110,47 @@ def trip_charges(stored: DataFrame) -> DataFrame:
     named = charges.withColumn("charge_name", F.explode(F.array_distinct(F.col("charges.name"))))
     same = F.filter("charges", lambda c: c["name"] == F.col("charge_name"))
     return named.select("record_id", "device", "charge_name", F.aggregate(same, F.lit(0.0), lambda total, c: total + c["amount"]).alias("amount"))
+
+
+_STATE = ("kind", "pickup_at", "pickup_zone", "total_amount")
+
+
+def load_messages(messages: DataFrame, path: str) -> None:
+    """Merge a day's messages, or those of several days, into the table at ``path``.
+
+    The table has a folder per day of receipt.  In it, the copies of one
+    message, equal in trip and version, are one row: ``counted`` is the one
+    received first, ``record_ids`` names all.  Loading a day again replaces its
+    folder with the same rows.
+    """
+    counted = F.min(F.struct("received_at", "record_id", *_STATE)).alias("counted")
+    day = F.to_date("received_at").alias("received_on")
+    merged = messages.groupBy(day, "trip_id", "version").agg(counted, F.collect_list("record_id").alias("record_ids"))
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("received_on").parquet(path)
+
+
+def trip_states(spark: SparkSession, path: str) -> DataFrame:
+    """One row per trip of the table at ``path``: its latest version, whenever that was received.
+
+    ``message_count`` counts the trip's different messages, and
+    ``dropped_record_ids`` names the copies that did not count, in order.
+    """
+    messages = spark.read.parquet(path).groupBy("trip_id", "version").agg(
+        F.min("counted").alias("counted"), F.flatten(F.collect_list("record_ids")).alias("record_ids")
+    )
+    others = F.array_remove("record_ids", F.col("counted.record_id"))
+    latest = messages.withColumn("others", others).groupBy("trip_id").agg(
+        F.max(F.struct("version", "counted")).alias("last"),
+        F.count(F.lit(1)).alias("message_count"),
+        F.sort_array(F.flatten(F.collect_list("others"))).alias("dropped_record_ids"),
+    )
+    return latest.select("trip_id", "last.version", *[f"last.counted.{name}" for name in _STATE], "message_count", "dropped_record_ids")
+
+
+def load_trip_messages(messages: DataFrame, path: str) -> DataFrame:
+    """Load the messages day by day, in the order of receipt, and return the state of every trip."""
+    days = [row.day for row in messages.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").collect()]
+    for day in days:
+        load_messages(messages.where(F.to_date("received_at") == F.lit(day)), path)
+    return trip_states(messages.sparkSession, path)

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import pytest
 
-from cabwise.operators import daily, fares, fleet, fraud, graph, layout, lookup, quality, tips, zones
+from cabwise.operators import daily, fares, fleet, fraud, graph, layout, lookup, open_data, quality, tips, zones
 from cabwise.plans import batch
 from cabwise.plans import sql as sql_views
 from cabwise.sources import csv as csv_io
 from cabwise.sources import deliveries
 from cabwise.sources import layout as day_layout
+from cabwise.sources import messages as trip_messages
 from cabwise.sources import parquet as parquet_io
 from cabwise.sources import text as trip_text
 from tests.oracle import assert_same_rows, duck_rows
@@ -115,6 +116,9 @@ CASES = {
     "trips_under_way_by_hour": (batch.trips_under_way_by_hour, fleet.TRIPS_UNDER_WAY_BY_HOUR_SQL, False),
     "zone_cab_balance": (batch.zone_cab_balance, fleet.ZONE_CAB_BALANCE_SQL, False),
     "wait_for_next_pickup": (batch.wait_for_next_pickup, fleet.WAIT_FOR_NEXT_PICKUP_SQL, False),
+    "trip_column_profile": (batch.trip_column_profile, quality.TRIP_COLUMN_PROFILE_SQL, False),
+    "publish_open_trip_counts": (batch.publish_open_trip_counts, open_data.PUBLISH_OPEN_TRIP_COUNTS_SQL, False),
+    "load_trip_messages": (batch.load_trip_messages, trip_messages.LOAD_TRIP_MESSAGES_SQL, False),
     "zone_tables_joined_in_place": (batch.zone_tables_joined_in_place, day_layout.ZONE_TABLES_JOINED_IN_PLACE_SQL, False),
     "dropoffs_into_bursts": (batch.dropoffs_into_bursts, fleet.DROPOFFS_INTO_BURSTS_SQL, False),
     "zone_sessions": (batch.zone_sessions, zones.ZONE_SESSIONS_SQL, True),

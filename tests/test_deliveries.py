@@ -106,3 +106,13 @@ def test_cached_and_uncached_counts_agree(spark, sf_small):
     plain, cached = layout.cache_speed_comparison(trips_in(spark, sf_small)).orderBy("cached").collect()
     assert plain[1:3] == cached[1:3] and plain.prepare_seconds == 0
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_editions_differ_by_how_often_they_hold_a_record(spark):
+    rows = lambda *values: spark.createDataFrame(values, "a int, b string")
+    earlier = rows((1, None), (1, None), (2, "x"), (3, "gone"), (4, "same"))
+    later = rows((1, None), (2, "x"), (4, "same"), (5, "new"), (5, "new"))
+    found = lambda one, other: sorted(map(str, deliveries.compare_editions(one, other).select("a", "earlier_copies", "later_copies").toLocalIterator()))
+    rows_of = lambda *counts: sorted(f"Row(a={a}, earlier_copies={e}, later_copies={l})" for a, e, l in counts)
+    assert found(earlier, later) == rows_of((1, 2, 1), (3, 1, 0), (5, 0, 2))
+    assert found(later, earlier) == rows_of((1, 1, 2), (3, 0, 1), (5, 2, 0))

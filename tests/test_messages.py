@@ -12,6 +12,7 @@ import pytest
 from cabwise.plans import batch, streams
 from cabwise.schema import MESSAGE_SCHEMA
 from cabwise.sources import messages as trip_messages
+from cabwise.sources.parquet import messages_in
 from cabwise.streaming import jobs, messages
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -117,3 +118,14 @@ def test_unreadable_details_go_to_the_quarantine_and_unknown_fields_stay(spark,
     assert stored.selectExpr("variant_get(details, '$[\"new field\"].deep[1]', 'int') AS x").where("x = 2").count() == 1
     charges = {tuple(r) for r in trip_messages.trip_charges(stored).collect()}
     assert charges == {(1, "k1", "fare", 1.5), (1, "k1", "Zuschläge", -2.25), (2, "k2", "fare", 13.0)}
+
+
+def test_loading_a_day_again_or_late_changes_nothing(spark, sf_small, tmp_path):
+    table = messages_in(spark, sf_small)
+    first = table.where("received_at < '2024-01-10'")
+    states = lambda path: sorted(map(str, trip_messages.trip_states(spark, path).collect()))
+    once, again = str(tmp_path / "once"), str(tmp_path / "again")
+    trip_messages.load_messages(table, once)
+    for part in (table.where("received_at >= '2024-01-10'"), first, first):
+        trip_messages.load_messages(part, again)
+    assert states(again) == states(once)
