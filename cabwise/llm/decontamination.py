@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.llm.text import hashed_windows, read_table, terms, written
+from cabwise.llm.text import bind, hashed_windows, read_table, terms, written
 
 
-def _shingles(text: Column, words: int) -> Column:
-    return F.array_distinct(hashed_windows(terms(text), words))
+def _shingles(text: Column, widths: Iterable[int]) -> Column:
+    """The distinct runs of so many words, for each of the widths."""
+    return bind(terms(text), lambda found: F.array_distinct(F.concat(*[hashed_windows(found, width) for width in widths])))
 
 
 def _signatures(items: DataFrame, threshold: float) -> DataFrame:
@@ -32,24 +35,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, wo
     punctuation and with A-Z in lower case.  ``version`` is ``xxhash64`` of the
     text, which tells apart rows that share a doc_id.
 
-    Items of fewer than ``words`` words, null ones included, are never found,
-    nor are shorter documents.  Repeated rows are reported once.  Other columns
-    are ignored.  If either table is empty, so is the result.
+    An item of fewer than ``words`` words is one run of its own length.  Items
+    without words, null ones included, are never found.  Repeated rows are
+    reported once.  Other columns are ignored.  If either table is empty, so is
+    the result.
 
     A document's size plays no part in the search: it is an item that must be
     contained, so one matching hash of the item's signature makes a candidate.
     Only candidates are read again and compared in full.  No signature hash
     lies above the largest one, so larger hashes are dropped before the join.
     """
-    items = benchmark.select("item_id", _shingles(F.col("text"), words).alias("shingles"))
-    items = items.select("item_id", F.xxhash64("shingles").alias("item"), "shingles", F.size("shingles").alias("n_shingles"))
-    items = written(items.where("n_shingles > 0").dropDuplicates(["item_id", "item"]), "benchmark-items")
+    width = F.least(F.size(terms(F.col("text"))), F.lit(words))
+    items = benchmark.select("item_id", "text", width.alias("width")).where("width > 0")
+    own_width = F.coalesce(*[F.when(F.col("width") == n, _shingles(F.col("text"), [n])) for n in range(1, words + 1)])
+    items = items.select("item_id", "width", own_width.alias("shingles"))
+    items = items.select("item_id", F.xxhash64("shingles").alias("item"), "width", "shingles", F.size("shingles").alias("n_shingles"))
+    items = written(items.dropDuplicates(["item_id", "item"]), "benchmark-items")
     signatures = written(_signatures(items, threshold), "benchmark-signatures")
     largest = signatures.agg(F.max("shingle")).first()[0]
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [words]
 
     text = F.coalesce("text", F.lit(""))
     own = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
-    exploded = lambda df: df.select("doc_id", "version", F.explode(_shingles(F.col("text"), words)).alias("shingle"))
+    exploded = lambda df: df.select("doc_id", "version", F.explode(_shingles(F.col("text"), widths)).alias("shingle"))
     candidates = (
         exploded(own)
         .where(F.col("shingle") <= F.lit(largest))
@@ -70,9 +78,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, wo
     )
 
 
-def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaks = written(find_leaks(docs, benchmark).select("doc_id", "version"), "leaked-documents").distinct()
+def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame, words: int = 5) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns.
+
+    Items of fewer than ``words`` words are passed over: a document that holds
+    an ordinary phrase has not leaked the benchmark.
+    """
+    telling = benchmark.where(F.size(terms(F.col("text"))) >= words)
+    leaks = written(find_leaks(docs, telling, words=words).select("doc_id", "version"), "leaked-documents").distinct()
     row = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"))
     same = F.col("o.doc_id").eqNullSafe(F.col("l.doc_id")) & (F.col("o.version") == F.col("l.version"))
     return row.alias("o").join(leaks.alias("l"), same, "left_anti").select("row.*")
