@@ -20,6 +20,11 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3": "gpl",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "gpl-lesser",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "gpl-affero",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "Licensed under CC BY 4.0": "cc-by",
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
@@ -96,9 +101,10 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, threshold:
 
     Blocks are the lines and, as notices are often wrapped, runs of words across
     lines.  These overlap so that any run twice as long as the longest notice
-    lies within one.
+    lies within one.  A line longer than a run is cut into runs only, so that
+    words count together only where they stand near each other.
 
-    Null text has no words.  Rows equal in doc_id and text are reported once.
+    Null text has no words.  Every row is reported, repeated ones too.
     Other columns are ignored.  An empty table gives an empty table.
     """
     spark = docs.sparkSession
@@ -111,10 +117,11 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, threshold:
     holds_notice = lambda words: functools.reduce(
         Column.__or__, [F.size(F.array_intersect(words, array_of(row.tokens))) >= row.need for row in wanted]
     )
-    # Most texts lack the words of every notice, so they need no runs; nor does a single line.
+    run = 3 * longest
+    # Most texts lack the words of every notice, so they need no runs; nor does a single short line.
     runs = lambda lines, words: F.when(
-        (F.size(lines) > 1) & bind(F.array_intersect(words, known), holds_notice),
-        F.transform(F.sequence(F.lit(1), F.size(words), F.lit(longest)), lambda at: F.slice(words, at, 3 * longest)),
+        ((F.size(lines) > 1) | (F.size(words) > run)) & bind(F.array_intersect(words, known), holds_notice),
+        F.transform(F.sequence(F.lit(1), F.size(words), F.lit(longest)), lambda at: F.slice(words, at, run)),
     ).otherwise(F.array().cast("array<array<string>>"))
     text = F.coalesce("text", F.lit(""))
     by_line = F.transform(F.split(text, "\n"), terms)
@@ -127,7 +134,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, threshold:
                 _phrase_places(words).alias("places"),
                 F.array_intersect(words, known).alias("known"),
                 F.filter(
-                    F.transform(F.concat(lines, runs(lines, words)), lambda block: F.array_intersect(block, known)),
+                    F.transform(F.concat(F.filter(lines, lambda line: F.size(line) <= run), runs(lines, words)), lambda block: F.array_intersect(block, known)),
                     lambda block: F.size(block) >= fewest,
                 ).alias("blocks"),
             ),
@@ -147,10 +154,10 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, threshold:
         .groupBy("doc_id", "version")
         .agg(F.collect_set("best.label").alias("noticed"), F.max("best.score").alias("share"))
     )
-    once = scanned.drop("known", "blocks").dropDuplicates(["doc_id", "version"]).alias("own")
+    every = scanned.drop("known", "blocks").alias("own")
     same = F.col("own.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("own.version") == F.col("f.version"))
     phrased = F.transform("places", lambda place: place["label"])
-    return once.join(found.alias("f"), same, "left").select(
+    return every.join(found.alias("f"), same, "left").select(
         "own.doc_id",
         "n_words",
         "places",
