@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from cabwise.llm import (
     quality_rules,
     sharding,
 )
+from cabwise.llm.shingle_sets import LinkKeys
 
 _DOCS = "doc_id long, text string, lang string, source string, row string, version long, score double"
 
@@ -163,7 +165,7 @@ def test_leaks_match_exact_containment(spark):
     rng = random.Random(3)
     items = [(i, " ".join(_words(rng, n))) for i, n in enumerate((5, 6, 12, 30, 31, 80))] + [(9, None), (10, "too short")]
     benchmark = spark.createDataFrame([*items, items[0]], "item_id long, text string")
-    rows, expected = [(900, None), (901, "too short"), (902, "")], set()
+    rows, expected = [(900, None), (901, "too short"), (902, ""), (903, "It is TOO short, though."), (904, "short too")], set()
     for i, text in items[:6]:
         words = text.split()
         for cut in range(0, max(1, len(words) // 3)):
@@ -172,7 +174,8 @@ def test_leaks_match_exact_containment(spark):
             if (len(words) - cut - 4) / (len(words) - 4) >= 0.8:
                 expected.add((doc[0], i))
     found = decontamination.find_leaks(docs_of(spark, rows), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
+    short = {(901, 10), (903, 10)}
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected | short)
     clean = decontamination.drop_leaked_documents(docs_of(spark, rows), benchmark).collect()
     assert {r.doc_id for r in clean} == {i for i, _ in rows} - {i for i, _ in expected}
 
@@ -225,6 +228,14 @@ def test_license_phrases_and_notices(spark):
     assert found[4].n_words == 0 and found[5].labels == [] and found[None].labels == ["gpl"]
 
 
+def test_scattered_words_are_no_license_notice_and_repeated_rows_stay(spark):
+    apart = " ".join(f"{word} {' '.join(f'w{n}' for n in range(60))}" for word in "licensed under cc by 4 0".split())
+    notice = f"{' '.join(f'w{n}' for n in range(200))} Licensed under CC BY 4.0 {' '.join(f'w{n}' for n in range(200))}"
+    rows = [(1, apart), (2, notice), (2, notice), (3, ""), (3, "")]
+    found = licenses.scan_licenses(docs_of(spark, rows)).collect()
+    assert sorted((r.doc_id, r.labels, r.score) for r in found) == [(1, [], 0.0), *[(2, ["cc-by"], 1.0)] * 2, *[(3, [], 0.0)] * 2]
+
+
 def test_wrapped_license_notices_are_found(spark):
     mit = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
@@ -298,3 +309,18 @@ def test_empty_tables(spark):
         licenses.scan_licenses(docs),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 55, 60, 70, 85])
+def test_linked_sets_share_a_key_whatever_their_sizes(percent):
+    rng = np.random.default_rng(percent)
+    keys = LinkKeys(percent)
+    for size in [*range(1, 40), 60, 100, 250]:
+        for larger in range(size, keys.most_members(size) + 1, 1 + size // 60):
+            differ = (size + larger) * (100 - percent) // (100 + percent)
+            common = min(size, (size + larger - differ + 1) // 2)
+            if 100 * common < percent * (size + larger - common):
+                continue
+            members = rng.integers(0, 1 << 63, size + larger - common, dtype=np.uint64)
+            one, other = np.sort(members[:size]), np.sort(members[size - common :])
+            assert len(np.intersect1d(keys.of(one), keys.of(other))), (size, larger)
