@@ -14,8 +14,9 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabwise.functions.columns import exact_sum, hour_start, trip_date
 from cabwise.operators.daily import DEFAULT_DAYS, requested_days
@@ -75,6 +76,38 @@ def merge_by_day(trips: DataFrame, path: str, time_col: str = PICKUP_TIME) -> No
     writer.partitionBy(PARTITION_COLUMN).parquet(path)
 
 
+def compact_days(spark: SparkSession, landed: str, target: str, schema: T.StructType, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Write the day-partitioned table at ``landed`` anew to ``target``, with the fewest files per day.
+
+    A file holds at most ``rows_per_file`` rows.  ``landed`` is only read, so a
+    run that stops midway loses nothing: readers move to ``target`` when this
+    function has returned, and a repeated run writes the same again.  Output:
+    pickup_date, files_before, files_after, and trip_count and revenue of the
+    compacted table as read back.
+
+    A row's place in its day follows from its place in its file and the sizes of
+    the files before it, so even a day with a third of all rows is cut into
+    files by many tasks.
+    """
+    dated = T.StructType([*schema.fields, T.StructField(PARTITION_COLUMN, T.DateType())])
+    stored = lambda path: spark.read.schema(dated).parquet(path).withColumn("_file", F.col("_metadata.file_path"))
+    files = stored(landed).groupBy(PARTITION_COLUMN, "_file").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy(PARTITION_COLUMN).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select(F.col("_file").alias("of"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    placed = stored(landed).withColumn("_row", F.col("_metadata.row_index")).join(starts, F.col("_file") == F.col("of"))
+    chunk = F.floor((F.col("start") + F.col("_row")) / F.lit(rows_per_file))
+    chunks = placed.withColumn("_chunk", chunk).repartition(PARTITION_COLUMN, "_chunk").select(*dated.names)
+    chunks.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy(PARTITION_COLUMN).parquet(target)
+
+    after = stored(target).groupBy(PARTITION_COLUMN).agg(
+        F.count_distinct("_file").alias("files_after"), F.count(F.lit(1)).alias("trip_count"), exact_sum("total_amount").alias("revenue")
+    )
+    before = files.groupBy(F.col(PARTITION_COLUMN).alias("_day")).agg(F.count(F.lit(1)).alias("files_before"))
+    return before.join(after, F.col("_day").eqNullSafe(F.col(PARTITION_COLUMN))).select(
+        PARTITION_COLUMN, "files_before", "files_after", "trip_count", "revenue"
+    )
+
+
 def read_days(spark: SparkSession, path: str, dates: Sequence[str | dt.date]) -> DataFrame:
     """Rows of the requested days only; other day folders are never opened."""
     days = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates]

@@ -116,3 +116,15 @@ def test_editions_differ_by_how_often_they_hold_a_record(spark):
     rows_of = lambda *counts: sorted(f"Row(a={a}, earlier_copies={e}, later_copies={l})" for a, e, l in counts)
     assert found(earlier, later) == rows_of((1, 2, 1), (3, 1, 0), (5, 0, 2))
     assert found(later, earlier) == rows_of((1, 1, 2), (3, 0, 1), (5, 2, 0))
+
+
+def test_compacted_days_have_the_fewest_files_and_all_rows(spark, sf_small, tmp_path):
+    trips = trips_in(spark, sf_small)
+    landed, first, second = (str(tmp_path / name) for name in ("landed", "first", "second"))
+    day_layout.with_pickup_date(trips).repartition(23).write.partitionBy("pickup_date").parquet(landed)
+    compacted = day_layout.compact_days(spark, landed, first, trips.schema, rows_per_file=40).collect()
+    assert sum(r.trip_count for r in compacted) == trips.count() and max(r.files_before for r in compacted) > 20
+    assert all(r.files_after == -(-r.trip_count // 40) for r in compacted)
+    assert spark.read.schema(trips.schema).parquet(first).select(trips.columns).exceptAll(trips).isEmpty()
+    again = day_layout.compact_days(spark, first, second, trips.schema, rows_per_file=40).collect()
+    assert all(r.files_before == r.files_after for r in again) and len(again) == len(compacted)
