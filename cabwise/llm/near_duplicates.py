@@ -21,6 +21,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
+def _postings(keys: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """A list of (key, spare) for each set."""
+    lists = _lists([found for found, _ in keys])
+    spares = pa.array(np.concatenate([np.empty(0, np.int32), *[spare for _, spare in keys]]))
+    return pa.ListArray.from_arrays(lists.offsets, pa.StructArray.from_arrays([lists.values, spares], ["key", "spare"]))
+
+
 def _with_sets(texts: DataFrame, width: int, columns: dict, fields: list[T.StructField]) -> DataFrame:
     """``texts`` with columns computed from each text's set of shingles, instead of the text."""
 
@@ -106,18 +113,24 @@ def _galaxies(postings: DataFrame) -> DataFrame:
 
     Two sets that share a key share its leader.  Near copies of one text share
     most of their keys, so they meet at a few leaders instead of at every key.
+    Each set first leaves out its ``spare`` most frequent keys, see :class:`LinkKeys`.
     """
     on_key = Window.partitionBy("key")
+    several = F.min("node").over(on_key) < F.max("node").over(on_key)
     shared = (
-        postings.withColumns({"low": F.min("node").over(on_key), "high": F.max("node").over(on_key), "n": F.count("*").over(on_key)})
-        .where("low < high")
-        .select("key", "node", "n")
+        postings.withColumns({"several": several, "n": F.count("*").over(on_key)})
+        .where("several")
+        .select("key", "node", "spare", "n")
+        .distinct()
     )
-    shared = written(shared, "shared-keys")
+    most_frequent = Window.partitionBy("node", F.col("key").bitwiseAND(63)).orderBy(F.desc("n"), "key")
+    kept = shared.withColumn("place", F.row_number().over(most_frequent)).where("place > spare").select("key", "node", "n")
+    shared = written(kept, "shared-keys")
     # Written, so that the join below can split a set with very many keys over several tasks.
     known = written(shared.groupBy("node").agg(F.sum("n").alias("n")), "known-sets")
     leader = F.max(F.struct("n", "node")).over(on_key)["node"]
-    return shared.select("key", "node").join(known, "node").select(leader.alias("leader"), "node").distinct()
+    gathered = shared.select("key", "node").join(known, "node").select(leader.alias("leader"), "node", several.alias("several"))
+    return gathered.where("several").select("leader", "node").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFrame:
@@ -158,8 +171,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, words: int = 4) ->
         [long("node"), long("n_shingles"), longs("sketch")],
     )
     profile = written(profile, "document-sets")
-    keyed = _with_sets(texts.select("text"), words, named | {"keys": lambda sets: _lists([keys.of(s) for s in sets])}, [long("node"), longs("keys")])
-    galaxies = _galaxies(keyed.select("node", F.explode("keys").alias("key")))
+    postings = T.StructField("keys", T.ArrayType(T.StructType([long("key"), T.StructField("spare", T.IntegerType())])))
+    keyed = _with_sets(texts.select("text"), words, named | {"keys": lambda sets: _postings([keys.with_spares(s) for s in sets])}, [long("node"), postings])
+    galaxies = _galaxies(keyed.select("node", F.inline("keys")))
 
     nodes = profile.where("node is not null").dropDuplicates(["node"])
     members = written(galaxies.join(nodes.select("node", "n_shingles", "sketch"), "node"), "near-sets")

@@ -324,3 +324,23 @@ def test_linked_sets_share_a_key_whatever_their_sizes(percent):
             members = rng.integers(0, 1 << 63, size + larger - common, dtype=np.uint64)
             one, other = np.sort(members[:size]), np.sort(members[size - common :])
             assert len(np.intersect1d(keys.of(one), keys.of(other))), (size, larger)
+
+
+def test_sets_leave_out_popular_passages_and_still_meet_their_near_copies():
+    rng, keys = np.random.default_rng(1), LinkKeys(80)
+    passage = rng.integers(0, 1 << 64, 50, dtype=np.uint64)
+    sets = []
+    for _ in range(60):
+        own = rng.integers(0, 1 << 64, 200, dtype=np.uint64)
+        sets += [np.sort(np.concatenate((passage, own))), np.sort(np.concatenate((passage, own[24:])))]
+    found = [keys.with_spares(members) for members in sets]
+    frequency = Counter(key for of_set, _ in found for key in of_set.tolist())
+    kept = []
+    for of_set, spares in found:
+        levels = defaultdict(list)
+        for key, spare in zip(of_set.tolist(), spares.tolist()):
+            levels[key % 64].append((-frequency[key], key, spare))
+        kept.append({key for level in levels.values() for place, (_, key, spare) in enumerate(sorted(level)) if place >= spare})
+    assert max(frequency.values()) >= 20
+    assert max(Counter(key for of_set in kept for key in of_set).values()) <= 2
+    assert all(one & other for one, other in zip(kept[::2], kept[1::2]))
