@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
@@ -222,3 +222,18 @@ def record_fingerprint(
         values.append(value)
     flags = [F.col(name).isNull() for name in columns]
     return [F.xxhash64(F.lit(salt), *values, *flags) for salt in (1, 2)]
+
+
+def copies_together(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows dealt over tasks so that those equal in ``columns``, or in all, meet.
+
+    They can then be grouped by these columns without another shuffle.
+
+    Where few records have copies, this needs much less memory than counting
+    them in every task before the shuffle: a task then holds one part of the
+    shuffled table instead of all different records of its input.  Copies of a
+    record are packed together on the way, so even a very frequent one is cheap.
+    """
+    is_exact = lambda field: not isinstance(field.dataType, (T.DoubleType, T.FloatType))
+    exact = [f"`{field.name}`" for field in records.select(*(columns or records.columns)).schema.fields if is_exact(field)]
+    return records.repartition(*exact) if exact else records

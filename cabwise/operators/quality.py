@@ -1,10 +1,10 @@
 """Table profile, exact de-duplication and plausibility checks for trip records.
 
 The feed has no trip key and resubmits records, so two rows are the same
-record only when every column matches (NULL matching NULL).  Grouping by the
-record (or its digest) is an aggregate that Spark combines map-side: copies of
-a record that land in one task collapse before the shuffle, so even a record
-repeated across a third of the table moves only one row per task.
+record only when every column matches (NULL matching NULL).  Grouping by a
+record's fingerprint is an aggregate that Spark combines map-side: copies that
+land in one task collapse before the shuffle.  Whole records are dealt out first
+and grouped where they arrive, so that no task holds all records of its input.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabwise.functions.columns import exact_sum, record_fingerprint
+from cabwise.functions.columns import copies_together, exact_sum, record_fingerprint
 from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_SCHEMA, require_columns
 
 TRIP_TABLE_PROFILE_SQL = """
@@ -89,7 +89,7 @@ SELECT DISTINCT * FROM yellow_trips
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
     """One row per distinct record, all columns unchanged."""
-    return trips.dropDuplicates()
+    return copies_together(trips).dropDuplicates()
 
 
 #: Records equal in these columns are versions of one trip's charge.

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cabwise.operators import fleet, layout, models
+from cabwise.operators import fleet, layout, models, quality
 from cabwise.schema import TRIP_SCHEMA
 from cabwise.session import scratch_path
 from cabwise.sources import deliveries
@@ -128,3 +128,18 @@ def test_compacted_days_have_the_fewest_files_and_all_rows(spark, sf_small, tmp_
     assert spark.read.schema(trips.schema).parquet(first).select(trips.columns).exceptAll(trips).isEmpty()
     again = day_layout.compact_days(spark, first, second, trips.schema, rows_per_file=40).collect()
     assert all(r.files_before == r.files_after for r in again) and len(again) == len(compacted)
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def _groups_before_shuffling(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "HashAggregate" in plan[plan.index("Exchange hashpartitioning") :]
+
+
+def test_records_are_shuffled_before_copies_are_dropped(spark):
+    distinct = quality.dedupe_trips(_trips(spark, {}, {}, {"VendorID": 2}, {"trip_distance": 0.0}, {"trip_distance": -0.0}))
+    assert distinct.count() == 3
+    assert _shuffles(distinct) == 1 and not _groups_before_shuffling(distinct)
