@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabwise.functions.columns import exact_sum
+from cabwise.functions.columns import copies_together, exact_sum
 from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, TRIP_SCHEMA, require_columns
 from cabwise.session import checkpoint_root
-from cabwise.sources.layout import PARTITION_COLUMN, merge_by_day, with_pickup_date, write_by_day
+from cabwise.sources.layout import PARTITION_COLUMN, distinct_by_day, merge_by_day, with_pickup_date, write_by_day
 
 
 def _converted(name: str, found: T.DataType, wanted: T.DataType) -> Column:
@@ -73,7 +73,7 @@ def merge_late_trips(trips: DataFrame, path: str) -> DataFrame:
     """
     spark = trips.sparkSession
     late = F.coalesce(F.col("store_and_fwd_flag") == F.lit("Y"), F.lit(False))
-    write_by_day(trips.where(~late).dropDuplicates(), path)
+    write_by_day(distinct_by_day(with_pickup_date(trips.where(~late))), path, gathered=True)
     checkpoint_root(spark)
     count = F.count(F.lit(1))
     dated = with_pickup_date(trips).schema

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabwise.functions.columns import exact_sum, hour_start, trip_date
+from cabwise.functions.columns import exact_sum, hour_start, record_fingerprint, trip_date
 from cabwise.operators.daily import DEFAULT_DAYS, requested_days
 from cabwise.schema import DROPOFF_TIME, PICKUP_TIME, require_columns
 
@@ -30,22 +30,39 @@ def with_pickup_date(trips: DataFrame, time_col: str = PICKUP_TIME) -> DataFrame
     return trips.withColumn(PARTITION_COLUMN, trip_date(time_col))
 
 
+def distinct_by_day(dated: DataFrame, rows_per_part: int = 1_000_000) -> DataFrame:
+    """Each distinct record of ``dated``, which has ``pickup_date``, once and gathered by day.
+
+    One shuffle does both.  Every day is cut into parts of about ``rows_per_part``
+    records by a hash of the whole record, so that copies meet, a busy day is
+    shared by many tasks, and no task depends on the size of the table.
+    """
+    days = dated.groupBy(F.col(PARTITION_COLUMN).alias("_day")).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_part)).alias("_parts"))
+    placed = dated.join(F.broadcast(days), F.col(PARTITION_COLUMN).eqNullSafe(F.col("_day")))
+    part = F.pmod(record_fingerprint(tuple(dated.columns), dated.schema)[0], F.col("_parts"))
+    gathered = placed.select(*dated.columns, part.alias("_part")).repartition(PARTITION_COLUMN, "_part")
+    return gathered.dropDuplicates().drop("_part")
+
+
 def write_by_day(
     trips: DataFrame,
     path: str,
     mode: str = "overwrite",
     time_col: str = PICKUP_TIME,
     max_records_per_file: int | None = None,
+    gathered: bool = False,
 ) -> None:
     """Write all rows and columns plus ``pickup_date``, one folder per day.
 
     ``overwrite`` replaces every day at ``path``, including days absent from
     this input, whatever the session's partition-overwrite setting.  Rows are
     gathered by day, and adaptive execution splits a large day over several
-    tasks, each of which writes a file.
+    tasks, each of which writes a file.  Rows that are ``gathered`` already are
+    written where they are.
     """
     dated = with_pickup_date(trips, time_col)
-    dated = dated.hint("rebalance", PARTITION_COLUMN)
+    if not gathered:
+        dated = dated.hint("rebalance", PARTITION_COLUMN)
     writer = (
         dated.write.mode(mode)
         .option("partitionOverwriteMode", "static")
@@ -71,7 +88,7 @@ def merge_by_day(trips: DataFrame, path: str, time_col: str = PICKUP_TIME) -> No
     if None in days:
         touched = touched | F.col(PARTITION_COLUMN).isNull()
     stored = trips.sparkSession.read.schema(added.schema).parquet(path).filter(touched)
-    merged = stored.unionByName(added).dropDuplicates().hint("rebalance", PARTITION_COLUMN)
+    merged = distinct_by_day(stored.unionByName(added))
     writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(PARTITION_COLUMN).parquet(path)
 

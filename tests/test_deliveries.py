@@ -143,3 +143,13 @@ def test_records_are_shuffled_before_copies_are_dropped(spark):
     distinct = quality.dedupe_trips(_trips(spark, {}, {}, {"VendorID": 2}, {"trip_distance": 0.0}, {"trip_distance": -0.0}))
     assert distinct.count() == 3
     assert _shuffles(distinct) == 1 and not _groups_before_shuffling(distinct)
+
+
+def test_distinct_records_are_gathered_by_day_in_one_shuffle(spark):
+    day_3 = {"tpep_pickup_datetime": JAN_2 + dt.timedelta(days=1)}
+    changes = [{"VendorID": i} for i in range(40)]
+    trips = _trips(spark, *changes, *changes, day_3, day_3, {"trip_distance": 0.0}, {"trip_distance": -0.0})
+    distinct = day_layout.distinct_by_day(day_layout.with_pickup_date(trips), rows_per_part=10)
+    counts = {r.pickup_date.day: r["count"] for r in distinct.groupBy("pickup_date").count().collect()}
+    assert counts == {2: 41, 3: 1}
+    assert _shuffles(distinct) == 2  # One of them only counts the records of each day.
