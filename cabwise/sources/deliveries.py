@@ -134,13 +134,13 @@ def publish_month_table(
     rejected = trips.where(reason.isNotNull()).dropDuplicates().withColumn("reason", reason)
     rejected.write.mode("overwrite").parquet(quarantined)
 
-    named = trips.where(reason.isNull()).dropDuplicates()
+    named = distinct_by_day(with_pickup_date(trips.where(reason.isNull())))
     for end, zone_id in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
         names = zones.select(
             F.col("LocationID").alias("_id"), F.col("Zone").alias(f"{end}_zone"), F.col("Borough").alias(f"{end}_borough")
         )
         named = named.join(names, F.col(zone_id) == F.col("_id"), "left").drop("_id")
-    write_by_day(named, published)
+    write_by_day(named, published, gathered=True)
     columns = [*trips.columns, PARTITION_COLUMN, "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough"]
     return (
         spark.read.schema(with_pickup_date(named).schema).parquet(published).select(*columns),
