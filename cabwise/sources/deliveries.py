@@ -152,11 +152,11 @@ def compare_editions(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The records that two editions of a file do not hold equally often, with how often each has them.
 
     Records have no key: they are the same if all columns are equal, null
-    matching null.  Copies are counted in every task before the shuffle, and
-    both editions are counted by one aggregate instead of being joined.
+    matching null.  Both editions are counted by one aggregate, after one
+    shuffle, instead of being joined.
     """
     columns = earlier.columns
     in_edition = lambda rows, is_later: rows.select(*columns, F.lit(is_later).alias("_is_later"))
-    both = in_edition(earlier, False).unionByName(in_edition(later, True)).groupBy(*columns)
-    copies = both.agg(F.count_if(~F.col("_is_later")).alias("earlier_copies"), F.count_if("_is_later").alias("later_copies"))
+    both = in_edition(earlier, False).unionByName(in_edition(later, True))
+    copies = copies_together(both, columns).groupBy(*columns).agg(F.count_if(~F.col("_is_later")).alias("earlier_copies"), F.count_if("_is_later").alias("later_copies"))
     return copies.where("earlier_copies != later_copies")

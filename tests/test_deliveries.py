@@ -153,3 +153,10 @@ def test_distinct_records_are_gathered_by_day_in_one_shuffle(spark):
     counts = {r.pickup_date.day: r["count"] for r in distinct.groupBy("pickup_date").count().collect()}
     assert counts == {2: 41, 3: 1}
     assert _shuffles(distinct) == 2  # One of them only counts the records of each day.
+
+
+def test_editions_are_shuffled_before_they_are_compared(spark):
+    earlier = _trips(spark, {}, {}, {"VendorID": 2}, {"trip_distance": 0.0})
+    changes = deliveries.compare_editions(earlier, _trips(spark, {}, {"VendorID": 2}, {"trip_distance": -0.0}))
+    assert [(r.earlier_copies, r.later_copies) for r in changes.collect()] == [(2, 1)]
+    assert _shuffles(changes) == 1 and not _groups_before_shuffling(changes)
