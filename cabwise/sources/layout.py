@@ -93,6 +93,22 @@ def merge_by_day(trips: DataFrame, path: str, time_col: str = PICKUP_TIME) -> No
     writer.partitionBy(PARTITION_COLUMN).parquet(path)
 
 
+def _rows_per_file(stored: DataFrame) -> DataFrame:
+    return stored.groupBy(PARTITION_COLUMN, "_file").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def with_place_in_day(stored: DataFrame) -> DataFrame:
+    """Rows of a day-partitioned table with ``_place``, their number within their day, from 0.
+
+    ``_file`` holds each row's file.  The list of files is broadcast, so no row is shuffled.
+    """
+    earlier = Window.partitionBy(PARTITION_COLUMN).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")
+    starts = _rows_per_file(stored).select(F.col("_file").alias("of"), start)
+    rows = stored.withColumn("_row", F.col("_metadata.row_index"))
+    return rows.join(F.broadcast(starts), F.col("_file") == F.col("of")).withColumn("_place", F.col("start") + F.col("_row"))
+
+
 def compact_days(spark: SparkSession, landed: str, target: str, schema: T.StructType, rows_per_file: int = 1_000_000) -> DataFrame:
     """Write the day-partitioned table at ``landed`` anew to ``target``, with the fewest files per day.
 
@@ -108,18 +124,15 @@ def compact_days(spark: SparkSession, landed: str, target: str, schema: T.Struct
     """
     dated = T.StructType([*schema.fields, T.StructField(PARTITION_COLUMN, T.DateType())])
     stored = lambda path: spark.read.schema(dated).parquet(path).withColumn("_file", F.col("_metadata.file_path"))
-    files = stored(landed).groupBy(PARTITION_COLUMN, "_file").agg(F.count(F.lit(1)).alias("rows"))
-    earlier = Window.partitionBy(PARTITION_COLUMN).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select(F.col("_file").alias("of"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
-    placed = stored(landed).withColumn("_row", F.col("_metadata.row_index")).join(starts, F.col("_file") == F.col("of"))
-    chunk = F.floor((F.col("start") + F.col("_row")) / F.lit(rows_per_file))
-    chunks = placed.withColumn("_chunk", chunk).repartition(PARTITION_COLUMN, "_chunk").select(*dated.names)
+    chunk = F.floor(F.col("_place") / F.lit(rows_per_file))
+    placed = with_place_in_day(stored(landed)).withColumn("_chunk", chunk)
+    chunks = placed.repartition(PARTITION_COLUMN, "_chunk").select(*dated.names)
     chunks.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy(PARTITION_COLUMN).parquet(target)
 
     after = stored(target).groupBy(PARTITION_COLUMN).agg(
         F.count_distinct("_file").alias("files_after"), F.count(F.lit(1)).alias("trip_count"), exact_sum("total_amount").alias("revenue")
     )
-    before = files.groupBy(F.col(PARTITION_COLUMN).alias("_day")).agg(F.count(F.lit(1)).alias("files_before"))
+    before = _rows_per_file(stored(landed)).groupBy(F.col(PARTITION_COLUMN).alias("_day")).agg(F.count(F.lit(1)).alias("files_before"))
     return before.join(after, F.col("_day").eqNullSafe(F.col(PARTITION_COLUMN))).select(
         PARTITION_COLUMN, "files_before", "files_after", "trip_count", "revenue"
     )

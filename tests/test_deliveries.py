@@ -160,3 +160,12 @@ def test_editions_are_shuffled_before_they_are_compared(spark):
     changes = deliveries.compare_editions(earlier, _trips(spark, {}, {"VendorID": 2}, {"trip_distance": -0.0}))
     assert [(r.earlier_copies, r.later_copies) for r in changes.collect()] == [(2, 1)]
     assert _shuffles(changes) == 1 and not _groups_before_shuffling(changes)
+
+
+def test_rows_find_their_place_in_their_day_without_a_shuffle(spark, tmp_path):
+    trips = _trips(spark, *[{"VendorID": i} for i in range(10)])
+    day_layout.with_pickup_date(trips).repartition(3).write.partitionBy("pickup_date").parquet(str(tmp_path / "landed"))
+    stored = spark.read.parquet(str(tmp_path / "landed")).withColumn("_file", F.col("_metadata.file_path"))
+    placed = day_layout.with_place_in_day(stored)
+    assert sorted(r["_place"] for r in placed.collect()) == list(range(10))
+    assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
