@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,6 +25,7 @@ from cabwise.llm import (
     sharding,
 )
 from cabwise.llm.shingle_sets import LinkKeys
+from cabwise.session import checkpoint_root
 
 _DOCS = "doc_id long, text string, lang string, source string, row string, version long, score double"
 
@@ -274,6 +276,18 @@ def test_fluency_tells_shuffled_noise_from_text(spark):
     assert {r.doc_id: r.perplexity for r in joined} == pytest.approx({i: r.perplexity for i, r in found.items()})
 
 
+def test_fluency_writes_less_than_it_reads(spark):
+    # Made up: random words, so that nearly every pair of words is a different one.
+    rng = random.Random(10)
+    rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(500))) for i in range(400)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(path.stat().st_size for path in root.rglob("*.parquet"))
+    before = size()
+    assert fluency.judge_fluency(docs_of(spark, rows), labels).count() == 400
+    assert 0 < size() - before < sum(len(text) for _, text in rows)
+
+
 def test_a_few_insults_in_ordinary_text_are_enough(spark):
     # Made up: "insult" words stand for real ones, three in a text of 200 words.
     rng = random.Random(9)
